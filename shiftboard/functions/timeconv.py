@@ -36,7 +36,7 @@ def date_key(d: Column) -> Column:
 def parse_date_key(text: Column) -> Column:
     """``yyyy-MM-dd`` text to a date; anything else, or an impossible date, is null."""
     return F.when(
-        text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd"))
+        text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd")
     )
 
 

@@ -34,27 +34,38 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     found_any = F.lit(False)
     for name in [*REPORT_FIELDS, "timestamp"]:
         found_any = found_any | parsed[name].isNotNull()
-    return F.when(text.isNull() | (F.length(text) == 0), F.lit(False)).when(
-        found_any, F.lit(True)
-    ).otherwise(F.json_object_keys(text).isNotNull())
-
-
-def decode_columns(value: Column) -> list[Column]:
-    """The decoded report fields of ``value``: event_time, machine, failure, posx, posy, epoch_seconds."""
-    text = payload_text(value)
-    parsed = F.from_json(text, REPORT_JSON)
-    obj = is_json_object(text, parsed)
-    seconds = F.when(obj, parsed["timestamp"])
-    return [
+    return (
+        F.when(text.isNull() | (F.length(text) == 0), F.lit(False))
+        .when(found_any, F.lit(True))
+        .otherwise(F.json_object_keys(text).isNotNull())
+    )
+
+
+def decode_messages(
+    messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",), object_flag: bool = False
+) -> DataFrame:
+    """Decode every message row into event_time, machine, failure, posx, posy, epoch_seconds.
+
+    ``keep`` names message columns to carry along; ``object_flag`` adds
+    ``_object``, true when the payload is a JSON object. The payload is parsed once per
+    row: the parsed struct is a column of its own that later steps read from, so
+    the optimizer keeps a single JSON parse instead of one per field.
+    """
+    carried = [F.col(c) for c in keep]
+    text = payload_text(F.col("value"))
+    parsed = messages.select(*carried, text.alias("_text"), F.from_json(text, REPORT_JSON).alias("_json"))
+    checked = parsed.select(
+        *carried, is_json_object(F.col("_text"), F.col("_json")).alias("_object"), F.col("_json")
+    )
+    obj = F.col("_object")
+    seconds = F.when(obj, F.col("_json.timestamp"))
+    return checked.select(
+        *carried,
         epoch_to_timestamp(seconds).alias("event_time"),
-        *[F.when(obj, parsed[name]).alias(name) for name in REPORT_FIELDS],
+        *[F.when(obj, F.col("_json")[name]).alias(name) for name in REPORT_FIELDS],
         seconds.alias("epoch_seconds"),
-    ]
-
-
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
-    """Decode every message row; ``keep`` names message columns to carry along."""
-    return messages.select(*[F.col(c) for c in keep], *decode_columns(F.col("value")))
+        *([obj] if object_flag else []),
+    )
 
 
 def one_per_offset(df: DataFrame) -> DataFrame:
@@ -66,15 +77,17 @@ def one_per_offset(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["msg_offset"])
 
 
-def decode_reports(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
+def decode_reports(
+    messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",), object_flag: bool = False
+) -> DataFrame:
     """Decoded reports, one per distinct ``msg_offset``, malformed ones included.
 
     Decoding happens before deduplication so that only the narrow typed columns
-    are shuffled, not the raw payload.
+    are shuffled, not the raw payload (unless ``keep`` asks for it).
     """
     if "msg_offset" not in keep:
         keep = ("msg_offset", *keep)
-    return one_per_offset(decode_messages(messages, keep))
+    return one_per_offset(decode_messages(messages, keep, object_flag))
 
 
 # DuckDB statement of the decoding, used to check the Spark operator. It defines
