@@ -241,3 +241,13 @@ v AS (
 SELECT msg_offset, event_time, failure, watermark, coalesce(lost, 0) AS windows_lost, coalesce(closed, false) AS shift_closed
 FROM v WHERE coalesce(lost, 0) >= 1
 """
+
+
+# The archive holds every distinct message decoded, offsets left out.
+ARCHIVED_MESSAGES_SQL = WITH_REPORTS + """
+SELECT event_time, machine, failure, posx, posy, epoch_seconds FROM decoded
+"""
+
+DISTINCT_MESSAGES_SQL = WITH_REPORTS + """
+SELECT msg_offset, msg_partition, broker_ts, value FROM decoded
+"""

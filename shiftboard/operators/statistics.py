@@ -87,29 +87,34 @@ class InvalidBatch(ValueError):
     """A statistics batch with a null or repeated key; nothing of it is written."""
 
 
-def key_problems(batch: DataFrame) -> DataFrame:
+def key_problems(batch: DataFrame, key: list[str] = STATISTICS_KEY) -> DataFrame:
     """Keys of ``batch`` that are null in any part or appear more than once."""
     null_key = F.lit(False)
-    for k in STATISTICS_KEY:
+    for k in key:
         null_key = null_key | F.col(k).isNull()
     return (
-        batch.groupBy(*STATISTICS_KEY)
+        batch.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(null_key | (F.col("copies") > 1))
     )
 
 
-def validate_batch(batch: DataFrame) -> None:
+def validate_batch(batch: DataFrame, key: list[str] = STATISTICS_KEY) -> None:
     """Raise ``InvalidBatch`` if any key is null or repeated."""
-    bad = key_problems(batch).limit(1).collect()
+    bad = key_problems(batch, key).limit(1).collect()
     if bad:
         raise InvalidBatch(f"statistics batch has a null or repeated key: {bad[0].asDict()}")
 
 
+def merge_keyed(stored: DataFrame, incoming: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """Upsert: incoming keys replace stored rows, other stored rows stay unchanged."""
+    kept = stored.join(incoming.select(*key), key, "left_anti")
+    return kept.select(*columns).unionByName(incoming.select(*columns))
+
+
 def merge_statistics(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert: incoming keys replace stored counts, other stored rows stay unchanged."""
-    kept = stored.join(incoming.select(*STATISTICS_KEY), STATISTICS_KEY, "left_anti")
-    return kept.select(*STATISTICS_COLUMNS).unionByName(incoming.select(*STATISTICS_COLUMNS))
+    """Upsert of statistics: incoming keys replace stored counts, never add to them."""
+    return merge_keyed(stored, incoming, STATISTICS_KEY, STATISTICS_COLUMNS)
 
 
 def statistics_reconciliation(stored: DataFrame, recomputed: DataFrame) -> DataFrame:

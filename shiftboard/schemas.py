@@ -85,6 +85,18 @@ SHIFT_STATISTICS = T.StructType(
 
 STATISTICS_KEY = ["id_failure", "stat_date", "shift"]
 
+# Sliding-window counts as the streaming job keeps them.
+WINDOW_COUNTS = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("report_date", T.DateType()),
+        T.StructField("shift", T.IntegerType()),
+        T.StructField("failure", T.IntegerType()),
+        T.StructField("cnt", T.LongType()),
+    ]
+)
+
 # Declared keys of the store's tables.
 TABLE_KEYS = {
     "machines": ["machine_id"],
