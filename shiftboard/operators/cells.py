@@ -199,35 +199,43 @@ def hot_cells(heatmap: DataFrame, min_reports: int = HOT_MIN_REPORTS, factor: fl
 CLUSTER_SCHEMA = "machine_id bigint, pos_x int, pos_y int, cluster_x int, cluster_y int, cluster_size bigint"
 
 
-def _label_clusters(cells: pd.DataFrame) -> pd.DataFrame:
-    """Connected components of one machine's hot cells under edge adjacency (union-find)."""
-    xs = cells["pos_x"].to_numpy()
-    ys = cells["pos_y"].to_numpy()
-    index = {(int(x), int(y)): i for i, (x, y) in enumerate(zip(xs, ys))}
-    parent = list(range(len(index)))
-
-    def find(i):
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    for (x, y), i in index.items():
-        for nb in ((x + 1, y), (x, y + 1)):
-            j = index.get(nb)
-            if j is not None:
-                ri, rj = find(i), find(j)
-                if ri != rj:
-                    parent[max(ri, rj)] = min(ri, rj)
-    roots = np.array([find(i) for i in range(len(parent))], dtype=np.int64)
-    out = pd.DataFrame({"machine_id": cells["machine_id"].to_numpy(), "pos_x": xs, "pos_y": ys, "root": roots})
-    # Name each cluster by its cell with the smallest pos_x, then pos_y.
-    anchor = out.sort_values(["pos_x", "pos_y"]).groupby("root", sort=False).first()
-    size = out.groupby("root").size()
-    out["cluster_x"] = out["root"].map(anchor["pos_x"]).astype("int32")
-    out["cluster_y"] = out["root"].map(anchor["pos_y"]).astype("int32")
-    out["cluster_size"] = out["root"].map(size).astype("int64")
-    return out[["machine_id", "pos_x", "pos_y", "cluster_x", "cluster_y", "cluster_size"]]
+def cluster_labeller():
+    """A function labelling one machine's hot cells with their connected component.
+
+    Built as a closure so that Spark ships its code to the Python workers with it.
+    """
+
+    def label(cells: pd.DataFrame) -> pd.DataFrame:
+        xs = cells["pos_x"].to_numpy()
+        ys = cells["pos_y"].to_numpy()
+        index = {(int(x), int(y)): i for i, (x, y) in enumerate(zip(xs, ys))}
+        parent = list(range(len(index)))
+
+        def find(i):
+            while parent[i] != i:
+                parent[i] = parent[parent[i]]
+                i = parent[i]
+            return i
+
+        # Union-find over edge neighbours.
+        for (x, y), i in index.items():
+            for nb in ((x + 1, y), (x, y + 1)):
+                j = index.get(nb)
+                if j is not None:
+                    ri, rj = find(i), find(j)
+                    if ri != rj:
+                        parent[max(ri, rj)] = min(ri, rj)
+        roots = np.array([find(i) for i in range(len(parent))], dtype=np.int64)
+        out = pd.DataFrame({"machine_id": cells["machine_id"].to_numpy(), "pos_x": xs, "pos_y": ys, "root": roots})
+        # Name each cluster by its cell with the smallest pos_x, then pos_y.
+        anchor = out.sort_values(["pos_x", "pos_y"]).groupby("root", sort=False).first()
+        size = out.groupby("root").size()
+        out["cluster_x"] = out["root"].map(anchor["pos_x"]).astype("int32")
+        out["cluster_y"] = out["root"].map(anchor["pos_y"]).astype("int32")
+        out["cluster_size"] = out["root"].map(size).astype("int64")
+        return out[["machine_id", "pos_x", "pos_y", "cluster_x", "cluster_y", "cluster_size"]]
+
+    return label
 
 
 def defect_cell_clusters(heatmap: DataFrame) -> DataFrame:
@@ -237,7 +245,7 @@ def defect_cell_clusters(heatmap: DataFrame) -> DataFrame:
     machine and does not grow with the reports, so each machine's cells are
     labelled in one pandas group by union-find.
     """
-    return hot_cells(heatmap).groupBy("machine_id").applyInPandas(_label_clusters, CLUSTER_SCHEMA)
+    return hot_cells(heatmap).groupBy("machine_id").applyInPandas(cluster_labeller(), CLUSTER_SCHEMA)
 
 
 KMEANS_SCHEMA = "machine_id bigint, cluster int, center_x double, center_y double, cells bigint, reports bigint"
@@ -245,43 +253,70 @@ KMEANS_CLUSTERS = 3
 KMEANS_ITERATIONS = 50
 
 
-def _weighted_kmeans(cells: pd.DataFrame, k: int = KMEANS_CLUSTERS, iterations: int = KMEANS_ITERATIONS) -> pd.DataFrame:
-    """Weighted k-means (Lloyd) of one machine's reported cells, each weighted by its reports.
+def kmeans_fitter(k: int = KMEANS_CLUSTERS, iterations: int = KMEANS_ITERATIONS):
+    """A function fitting weighted k-means (Lloyd) to one machine's reported cells.
 
-    k-means over every report equals weighted k-means over distinct cells, so the
-    input is one row per cell. Seeding is deterministic: the heaviest cell, then
-    repeatedly the cell farthest (weighted) from the chosen centres.
+    k-means over every report equals weighted k-means over distinct cells, each
+    weighted by its reports, so the input is one row per cell. Seeding is
+    deterministic: the heaviest cell, then repeatedly the cell farthest (weighted)
+    from the chosen centres. Built as a closure so that Spark ships its code to
+    the Python workers with it.
     """
-    cells = cells.sort_values(["pos_x", "pos_y"]).reset_index(drop=True)
-    pts = cells[["pos_x", "pos_y"]].to_numpy(dtype=float)
-    w = cells["reports"].to_numpy(dtype=float)
-    k = min(k, len(pts))
-    centres = [pts[int(np.argmax(w))]]
-    while len(centres) < k:
-        d = np.min(((pts[:, None, :] - np.array(centres)[None, :, :]) ** 2).sum(-1), axis=1)
-        centres.append(pts[int(np.argmax(d * w))])
-    centres = np.array(centres)
-    for _ in range(iterations):
-        assign = np.argmin(((pts[:, None, :] - centres[None, :, :]) ** 2).sum(-1), axis=1)
-        moved = centres.copy()
-        for c in range(k):
-            mask = assign == c
-            if mask.any():
-                moved[c] = (pts[mask] * w[mask, None]).sum(0) / w[mask].sum()
-        if np.allclose(moved, centres):
-            break
-        centres = moved
-    assign = np.argmin(((pts[:, None, :] - centres[None, :, :]) ** 2).sum(-1), axis=1)
-    rows = []
-    for c in range(k):
-        mask = assign == c
-        rows.append(
-            (int(cells["machine_id"].iloc[0]), c, float(centres[c, 0]), float(centres[c, 1]), int(mask.sum()), int(w[mask].sum()))
-        )
-    return pd.DataFrame(rows, columns=["machine_id", "cluster", "center_x", "center_y", "cells", "reports"])
+
+    def fit(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(["pos_x", "pos_y"]).reset_index(drop=True)
+        pts = cells[["pos_x", "pos_y"]].to_numpy(dtype=float)
+        w = cells["reports"].to_numpy(dtype=float)
+        n_clusters = min(k, len(pts))
+
+        def nearest(centres):
+            return np.argmin(((pts[:, None, :] - centres[None, :, :]) ** 2).sum(-1), axis=1)
+
+        chosen = [pts[int(np.argmax(w))]]
+        while len(chosen) < n_clusters:
+            d = np.min(((pts[:, None, :] - np.array(chosen)[None, :, :]) ** 2).sum(-1), axis=1)
+            chosen.append(pts[int(np.argmax(d * w))])
+        centres = np.array(chosen)
+        for _ in range(iterations):
+            assign = nearest(centres)
+            moved = centres.copy()
+            for c in range(n_clusters):
+                mask = assign == c
+                if mask.any():
+                    moved[c] = (pts[mask] * w[mask, None]).sum(0) / w[mask].sum()
+            if np.allclose(moved, centres):
+                break
+            centres = moved
+        assign = nearest(centres)
+        machine = int(cells["machine_id"].iloc[0])
+        rows = [
+            (machine, c, float(centres[c, 0]), float(centres[c, 1]), int((assign == c).sum()), int(w[assign == c].sum()))
+            for c in range(n_clusters)
+        ]
+        return pd.DataFrame(rows, columns=["machine_id", "cluster", "center_x", "center_y", "cells", "reports"])
+
+    return fit
 
 
 def defect_position_kmeans(heatmap: DataFrame, k: int = KMEANS_CLUSTERS) -> DataFrame:
     """k-means clusters of defect positions per machine, over its grid cells weighted by reports."""
     reported = heatmap.where(F.col("reports") > 0)
-    return reported.groupBy("machine_id").applyInPandas(lambda pdf: _weighted_kmeans(pdf, k), KMEANS_SCHEMA)
+    return reported.groupBy("machine_id").applyInPandas(kmeans_fitter(k), KMEANS_SCHEMA)
+
+
+DEFECT_CELL_CLUSTERS_SQL = HEATMAP_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+heat AS (SELECT g.machine_id, g.pos_x, g.pos_y, coalesce(c.n, 0) AS reports
+         FROM grid g LEFT JOIN counts c ON c.machine = g.machine_id AND c.posx = g.pos_x AND c.posy = g.pos_y),
+mean AS (SELECT machine_id, sum(reports) / count(*) AS per_cell FROM heat GROUP BY machine_id),
+hot AS (SELECT h.machine_id, h.pos_x, h.pos_y FROM heat h JOIN mean m USING (machine_id)
+        WHERE h.reports >= 3 AND h.reports >= 2 * m.per_cell),
+edges AS (SELECT a.machine_id, a.pos_x AS ax, a.pos_y AS ay, b.pos_x AS bx, b.pos_y AS by FROM hot a JOIN hot b
+          ON a.machine_id = b.machine_id AND abs(a.pos_x - b.pos_x) + abs(a.pos_y - b.pos_y) = 1),
+reach(machine_id, x, y, rx, ry) AS (
+  SELECT machine_id, pos_x, pos_y, pos_x, pos_y FROM hot
+  UNION
+  SELECT r.machine_id, r.x, r.y, e.bx, e.by FROM reach r JOIN edges e
+    ON e.machine_id = r.machine_id AND e.ax = r.rx AND e.ay = r.ry),
+anchor AS (SELECT machine_id, x, y, min((rx, ry)) AS a, count(*) AS size FROM reach GROUP BY ALL)
+SELECT machine_id, x AS pos_x, y AS pos_y, a[1] AS cluster_x, a[2] AS cluster_y, size AS cluster_size FROM anchor
+"""

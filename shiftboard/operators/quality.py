@@ -24,7 +24,7 @@ def quarantine_reasons(decoded: DataFrame) -> DataFrame:
     """Each message with the first reason it cannot become a complete, timely report, or null.
 
     ``decoded`` carries msg_offset, broker_ts and value next to the decoded fields
-    and a ``_object`` flag (see ``decode_for_audit``).
+    and the ``_object`` flag of ``decode_reports(..., object_flag=True)``.
     """
     empty = F.col("value").isNull() | (F.length("value") == 0)
     ahead = F.unix_micros("event_time") - F.unix_micros("broker_ts") > AHEAD_TOLERANCE_SECONDS * 1_000_000
