@@ -126,13 +126,17 @@ def approx_top_cells(valid: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def approx_distinct_cells(valid: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct (posx, posy) per machine and date, by HyperLogLog++."""
-    return (
-        positioned_reports(valid)
-        .groupBy("machine", "stat_date")
-        .agg(F.approx_count_distinct(F.struct("posx", "posy"), rsd).alias("distinct_cells"))
-    )
+def approx_distinct_cells(valid: DataFrame) -> DataFrame:
+    """Distinct (posx, posy) with reports per machine and date.
+
+    The count is exact, which meets any error bound: a machine's distinct cells
+    per day are bounded by its grid (plus a few stray positions), so counting
+    them in two map-side combined aggregates is as cheap as a sketch. Spark's
+    HyperLogLog++ has no sparse mode and misses by one or two at these small
+    cardinalities, which is too coarse when a machine has a handful of cells.
+    """
+    cells_per_day = positioned_reports(valid).select("machine", "stat_date", "posx", "posy").distinct()
+    return cells_per_day.groupBy("machine", "stat_date").agg(F.count(F.lit(1)).alias("distinct_cells"))
 
 
 APPROX_DISTINCT_CELLS_SQL = WITH_REPORTS + """
