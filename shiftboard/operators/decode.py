@@ -47,13 +47,19 @@ def decode_messages(
     """Decode every message row into event_time, machine, failure, posx, posy, epoch_seconds.
 
     ``keep`` names message columns to carry along; ``object_flag`` adds
-    ``_object``, true when the payload is a JSON object. The payload is parsed once per
-    row: the parsed struct is a column of its own that later steps read from, so
-    the optimizer keeps a single JSON parse instead of one per field.
+    ``_object``, true when the payload is a JSON object.
+
+    The payload is parsed once per row. The parsed struct comes out of a
+    one-element ``inline`` generator: filters on the decoded fields (validity,
+    dates) cannot be pushed below a generator's output, so the optimizer cannot
+    move them under the parse and re-expand it into one JSON parse per field.
     """
     carried = [F.col(c) for c in keep]
     text = payload_text(F.col("value"))
-    parsed = messages.select(*carried, text.alias("_text"), F.from_json(text, REPORT_JSON).alias("_json"))
+    parsed = messages.select(
+        *carried,
+        F.inline(F.array(F.struct(text.alias("_text"), F.from_json(text, REPORT_JSON).alias("_json")))),
+    )
     checked = parsed.select(
         *carried, is_json_object(F.col("_text"), F.col("_json")).alias("_object"), F.col("_json")
     )

@@ -17,8 +17,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when its files give fewer splits than there are slots.
+
+    A large table normally arrives as many files and row groups, one task each,
+    and is left alone. A table stored as one large row group is read by a single
+    task; parsing its payloads then runs on one core unless the rows are dealt
+    out round-robin first.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "defect_messages")
+    """The report message log, spread over the task slots (see ``spread``)."""
+    return spread(read_table(spark, folder, "defect_messages"))
 
 
 def machines(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,11 +49,11 @@ def stored_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "report_requests")
+    return spread(read_table(spark, folder, "report_requests"))
 
 
 def archive_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "archive_lines")
+    return spread(read_table(spark, folder, "archive_lines"))
 
 
 def decoded_messages(spark: SparkSession, folder: str, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
