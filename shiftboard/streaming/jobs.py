@@ -42,7 +42,6 @@ REDELIVERY_DELAY = "10 minutes"
 AGGREGATE_TRIGGER = "1 minute"
 SHIFT_WINDOW = "8 hours"
 CONSOLE_ROWS = 20
-FILES_PER_TRIGGER = 8
 
 # Archive lines write the event time as yyyy-MM-ddTHH:mm:ss.SSSZ in UTC.
 ARCHIVE_WRITE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -287,9 +286,14 @@ def start_distinct_hop(
     return query
 
 
-def distinct_message_stream(spark: SparkSession, paths: JobPaths, files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
-    """The second hop's input: the distinct-message table read as a stream, in commit order."""
-    return segment_stream(spark, paths.messages, files_per_trigger)
+def distinct_message_stream(spark: SparkSession, paths: JobPaths, files_per_trigger: int | None = None) -> DataFrame:
+    """The second hop's input: the distinct-message table read as a stream, in commit order.
+
+    By default a trigger takes as many files as one first-hop batch writes (one
+    per shuffle partition), so second-hop batches follow the log's batches.
+    """
+    files = files_per_trigger or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return segment_stream(spark, paths.messages, files)
 
 
 REPORT_JOB_OUTPUTS = ("archive", "console", "statistics")
