@@ -192,12 +192,13 @@ HOT_FACTOR = 2.0
 
 def hot_cells(heatmap: DataFrame, min_reports: int = HOT_MIN_REPORTS, factor: float = HOT_FACTOR) -> DataFrame:
     """Grid cells with at least ``min_reports`` and ``factor`` times the machine's mean per cell."""
-    per_machine = heatmap.groupBy("machine_id").agg(
-        (F.sum("reports") / F.count(F.lit(1))).alias("mean_per_cell")
+    # One window partition per machine holds its grid cells, a fixed-size set.
+    mean_per_cell = F.avg("reports").over(Window.partitionBy("machine_id"))
+    return (
+        heatmap.select("machine_id", "pos_x", "pos_y", "reports", mean_per_cell.alias("mean_per_cell"))
+        .where((F.col("reports") >= min_reports) & (F.col("reports") >= F.lit(factor) * F.col("mean_per_cell")))
+        .select("machine_id", "pos_x", "pos_y")
     )
-    return heatmap.join(per_machine, "machine_id").where(
-        (F.col("reports") >= min_reports) & (F.col("reports") >= F.lit(factor) * F.col("mean_per_cell"))
-    ).select("machine_id", "pos_x", "pos_y")
 
 
 CLUSTER_SCHEMA = "machine_id bigint, pos_x int, pos_y int, cluster_x int, cluster_y int, cluster_size bigint"

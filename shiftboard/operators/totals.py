@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftboard.functions.shifts import hour_of_day
+from shiftboard.operators.common import materialize
 from shiftboard.operators.decode import DECODED_REPORTS_SQL
 
 WITH_REPORTS = "WITH " + DECODED_REPORTS_SQL
@@ -45,32 +46,32 @@ FROM valid_reports WHERE shift = 2 AND stat_date = DATE '2026-03-10' GROUP BY fa
 """
 
 
-def busiest_machine(valid: DataFrame) -> DataFrame:
-    """One row: the machine with the most valid reports, the smaller id on a tie."""
-    return (
+def machine_shift_counts(valid: DataFrame) -> DataFrame:
+    """Reports per (machine, date, shift, failure), computed once (see ``materialize``)."""
+    return materialize(
         valid.where(F.col("machine").isNotNull())
-        .groupBy("machine")
-        .count()
-        .orderBy(F.desc("count"), F.asc("machine"))
-        .limit(1)
-        .select("machine")
+        .groupBy("machine", "stat_date", "shift", "failure")
+        .agg(F.count(F.lit(1)).alias("reports"))
     )
 
 
-def machine_shift_breakdown(valid: DataFrame, machine, start, end) -> DataFrame:
+def busiest_machine(counts: DataFrame):
+    """The machine with the most valid reports (the smaller id on a tie), as a scalar column."""
+    per_machine = counts.groupBy("machine").agg(F.sum("reports").alias("reports"))
+    return per_machine.orderBy(F.desc("reports"), F.asc("machine")).limit(1).select("machine").scalar()
+
+
+def machine_shift_breakdown(counts: DataFrame, machine, start, end) -> DataFrame:
     """Reports per (date, shift, failure) of one machine between two dates, both included.
 
-    ``machine`` may be an id or a one-value column (such as a scalar subquery).
+    ``counts`` holds reports per (machine, date, shift, failure); ``machine`` is
+    an id or a one-value column such as ``busiest_machine``.
     """
     machine_col = machine if not isinstance(machine, (int, str)) else F.lit(machine).cast("int")
-    return (
-        valid.where(
-            (F.col("machine") == machine_col)
-            & F.col("stat_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-        )
-        .groupBy("stat_date", "shift", "failure")
-        .agg(F.count(F.lit(1)).alias("reports"))
-    )
+    return counts.where(
+        (F.col("machine") == machine_col)
+        & F.col("stat_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    ).select("stat_date", "shift", "failure", "reports")
 
 
 MACHINE_SHIFT_BREAKDOWN_SQL = WITH_REPORTS + """,
@@ -88,10 +89,11 @@ def shift_number_totals(valid: DataFrame) -> DataFrame:
     The divisor is the number of dates with any valid report, computed once as a
     scalar subquery.
     """
-    dates = valid.select(F.countDistinct("stat_date")).scalar()
+    per_date = materialize(valid.groupBy("shift", "failure", "stat_date").agg(F.count(F.lit(1)).alias("reports")))
+    dates = per_date.select(F.countDistinct("stat_date")).scalar()
     return (
-        valid.groupBy("shift", "failure")
-        .agg(F.count(F.lit(1)).alias("reports"), F.countDistinct("stat_date").alias("active_dates"))
+        per_date.groupBy("shift", "failure")
+        .agg(F.sum("reports").alias("reports"), F.count(F.lit(1)).alias("active_dates"))
         .select("shift", "failure", "reports", "active_dates", (F.col("reports") / dates).alias("mean_per_date"))
     )
 
@@ -173,9 +175,9 @@ def failure_pareto(valid: DataFrame, failure_types: DataFrame) -> DataFrame:
     The ranking window runs over the per-failure counts: one row per failure type,
     a small input whatever the volume of reports.
     """
-    counts = valid.groupBy("failure").agg(F.count(F.lit(1)).alias("reports"))
+    counts = materialize(valid.groupBy("failure").agg(F.count(F.lit(1)).alias("reports")))
     ranked = Window.orderBy(F.desc("reports"), F.asc("failure"))
-    total = valid.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("reports")).scalar()
     names = failure_types.select(F.col("failure_id"), F.col("name").alias("failure_name"))
     return (
         counts.select(

@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftboard.operators.common import counted, materialize
 from shiftboard.operators.totals import WITH_REPORTS
 
 TRAILING_DAYS = 7
 
 
 def _count(df: DataFrame, *keys: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("reports"))
+    """Per-key counts, computed once and read by every branch of the plan."""
+    return materialize(counted(df, *keys))
 
 
 def _spread_forward(counts: DataFrame, first: int, last: int, value: str = "reports") -> DataFrame:
@@ -41,8 +43,8 @@ def daily_failure_trend(valid: DataFrame, days: int = TRAILING_DAYS) -> DataFram
     type) and spread over the dates.
     """
     daily = _count(valid, "stat_date", "failure")
-    failures = valid.select(F.array_sort(F.collect_set("failure"))).scalar()
-    grid = valid.select("stat_date").distinct().select("stat_date", F.explode(failures).alias("failure"))
+    failures = daily.select(F.array_sort(F.collect_set("failure"))).scalar()
+    grid = daily.select("stat_date").distinct().select("stat_date", F.explode(failures).alias("failure"))
     trailing = (
         _spread_forward(daily, 0, days - 1)
         .groupBy("stat_date", "failure")
@@ -213,8 +215,8 @@ def shift_failure_association(valid: DataFrame) -> DataFrame:
     3 x (failure values) rows; the chi-square sum runs over that table.
     """
     observed = _count(valid, "shift", "failure").withColumnRenamed("reports", "observed_count")
-    per_failure = _count(valid, "failure").withColumnRenamed("reports", "failure_total")
-    per_shift = _count(valid, "shift").withColumnRenamed("reports", "shift_total")
+    per_failure = observed.groupBy("failure").agg(F.sum("observed_count").alias("failure_total"))
+    per_shift = observed.groupBy("shift").agg(F.sum("observed_count").alias("shift_total"))
     total = per_failure.select(F.sum("failure_total")).scalar()
     cells = (
         per_failure.select("failure", "failure_total", F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))).alias("shift"))
@@ -272,7 +274,7 @@ def defect_burst_detection(valid: DataFrame, min_reports: int = 5, rate_factor:
     so a busy machine contributes at most 1440 rows per day.
     """
     minute = F.floor(F.unix_seconds("event_time") / 60).cast("bigint")
-    per_minute = (
+    per_minute = materialize(
         valid.where(F.col("machine").isNotNull())
         .groupBy("machine", minute.alias("minute"), F.col("stat_date"))
         .agg(F.count(F.lit(1)).alias("reports"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftboard.operators import forecast as forecast_ops
 from shiftboard.operators import requests as req
 from shiftboard.operators import synthetic
+from shiftboard.operators.common import materialize
 from shiftboard.session import work_dir
 from shiftboard.sinks.messages import publish_to_folder
 from shiftboard.sources import tables
@@ -45,5 +46,5 @@ def random_report_generator(
 def failure_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast each failure type's count in the next three shifts from the past shift totals."""
     valid = tables.valid_message_reports(spark, folder)
-    totals = valid.groupBy("stat_date", "shift", "failure").agg(F.count(F.lit(1)).alias("reports"))
+    totals = materialize(valid.groupBy("stat_date", "shift", "failure").agg(F.count(F.lit(1)).alias("reports")))
     return forecast_ops.failure_count_forecast(totals)

@@ -40,9 +40,9 @@ def machine_shift_breakdown(
     spark: SparkSession, folder: str, machine: int | None = None, start: str = BREAKDOWN_START, end: str = BREAKDOWN_END
 ) -> DataFrame:
     """Per date, shift and failure counts of one machine; by default the machine with the most reports."""
-    valid = tables.valid_message_reports(spark, folder)
-    target = machine if machine is not None else ops.busiest_machine(valid).scalar()
-    return ops.machine_shift_breakdown(valid, target, start, end)
+    counts = ops.machine_shift_counts(tables.valid_message_reports(spark, folder))
+    target = machine if machine is not None else ops.busiest_machine(counts)
+    return ops.machine_shift_breakdown(counts, target, start, end)
 
 
 def shift_number_totals(spark: SparkSession, folder: str) -> DataFrame:
