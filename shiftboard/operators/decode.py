@@ -131,7 +131,7 @@ valid_reports AS (
   FROM decoded WHERE event_time IS NOT NULL AND failure IS NOT NULL)
 """
 
-DECODE_REPORTS_ORACLE = (
+DECODE_REPORTS_SQL = (
     "WITH "
     + DECODED_REPORTS_SQL
     + "SELECT msg_offset, event_time, machine, failure, posx, posy, epoch_seconds FROM decoded"

@@ -22,6 +22,10 @@ def failures_scan(failure_types: DataFrame) -> DataFrame:
     return failure_types.select(F.col("failure_id").alias("id"), "name", "description")
 
 
+MACHINES_SCAN_SQL = "SELECT machine_id AS id, name, max_x, max_y FROM machines"
+FAILURES_SCAN_SQL = "SELECT failure_id AS id, name, description FROM failure_types"
+
+
 def machine_grid_cells(machines: DataFrame) -> DataFrame:
     """Every reportable position of every machine, labelled ``P(x,y)`` as the form shows it."""
     return grid_cells(machines).select(

@@ -12,6 +12,16 @@ LOOKUP_SHIFT = "2"
 LOOKUP_DATE = "2026-03-04"
 
 
+def machines_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """All machines in the shape the report form loads: id, name, max_x, max_y."""
+    return dims.machines_scan(tables.machines(spark, folder))
+
+
+def failures_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """All failure types in the shape the report form loads: id, name, description."""
+    return dims.failures_scan(tables.failure_types(spark, folder))
+
+
 def machine_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
     return dims.machine_grid_cells(tables.machines(spark, folder))
 
