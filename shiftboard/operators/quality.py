@@ -18,6 +18,20 @@ from shiftboard.operators.totals import WITH_REPORTS
 AHEAD_TOLERANCE_SECONDS = 300
 WATERMARK_DELAY_SECONDS = 300
 OFFSET_BLOCK = 1 << 20
+MIN_OFFSET_BLOCK = 1 << 10
+
+
+def offset_block(span: int) -> int:
+    """Block size for prefix maxima over ``span`` offsets: about its square root, a power of two.
+
+    Each block is one window partition and the per-block summary has span/block
+    rows, so both stay near sqrt(span) rows: a thousand for a million messages,
+    a million for a trillion.
+    """
+    block = MIN_OFFSET_BLOCK
+    while block * block < span:
+        block <<= 1
+    return block
 
 
 def quarantine_reasons(decoded: DataFrame) -> DataFrame:
@@ -178,18 +192,26 @@ def approx_delay_quantiles(valid: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def prior_max_event_time(decoded: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+def prior_max_event_time(decoded: DataFrame, block: int = OFFSET_BLOCK, events: DataFrame | None = None) -> DataFrame:
     """Adds ``prior_max``: the greatest non-null event_time among messages with a smaller offset.
 
     ``decoded`` must hold one row per offset. Offsets are grouped into blocks of
     ``block`` consecutive values: a window per block gives the running maximum
-    inside it, and a window over the per-block maxima (one row per block) gives
-    the maximum of all earlier blocks.
+    inside it, and the block maxima (one row per block) give, per block, the
+    maximum of all earlier blocks, which is joined back on the block number.
+
+    ``events`` (msg_offset, event_time; copies allowed, a maximum ignores them)
+    feeds the block maxima. Taking it straight from the message log keeps that
+    branch to a parse and a map-side combined aggregate, instead of repeating the
+    deduplication behind ``decoded``.
     """
-    with_block = decoded.withColumn("_block", F.floor(F.col("msg_offset") / block))
+    block_col = F.floor(F.col("msg_offset") / block)
     in_block = Window.partitionBy("_block").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
-    local = with_block.withColumn("_local_max", F.max("event_time").over(in_block))
-    summary = with_block.groupBy("_block").agg(F.max("event_time").alias("_block_max"))
+    local = decoded.select("*", block_col.alias("_block")).select(
+        "*", F.max("event_time").over(in_block).alias("_local_max")
+    )
+    source = decoded if events is None else events
+    summary = source.groupBy(block_col.alias("_block")).agg(F.max("event_time").alias("_block_max"))
     earlier = summary.select(
         "_block",
         F.max("_block_max").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
@@ -201,13 +223,19 @@ def prior_max_event_time(decoded: DataFrame, block: int = OFFSET_BLOCK) -> DataF
     )
 
 
-def late_report_audit(decoded: DataFrame, delay_seconds_: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+def late_report_audit(
+    decoded: DataFrame,
+    delay_seconds_: int = WATERMARK_DELAY_SECONDS,
+    block: int = OFFSET_BLOCK,
+    events: DataFrame | None = None,
+) -> DataFrame:
     """Valid reports that a watermark of ``delay_seconds_`` behind the log's event-time maximum can drop.
 
     windows_lost counts the report's five sliding windows that end at or before
-    its watermark; shift_closed tells whether its whole shift has.
+    its watermark; shift_closed tells whether its whole shift has. ``events`` is
+    passed on to ``prior_max_event_time``.
     """
-    with_prior = prior_max_event_time(decoded)
+    with_prior = prior_max_event_time(decoded, block, events)
     valid = with_prior.where(F.col("event_time").isNotNull() & F.col("failure").isNotNull())
     watermark = F.col("prior_max") - F.make_dt_interval(secs=F.lit(delay_seconds_))
     minute_start = F.floor(F.unix_seconds("event_time") / 60) * 60

@@ -99,11 +99,24 @@ def key_problems(batch: DataFrame, key: list[str] = STATISTICS_KEY) -> DataFrame
     )
 
 
-def validate_batch(batch: DataFrame, key: list[str] = STATISTICS_KEY) -> None:
-    """Raise ``InvalidBatch`` if any key is null or repeated."""
-    bad = key_problems(batch, key).limit(1).collect()
-    if bad:
-        raise InvalidBatch(f"statistics batch has a null or repeated key: {bad[0].asDict()}")
+def validate_batch(batch: DataFrame, key: list[str] = STATISTICS_KEY) -> int:
+    """Raise ``InvalidBatch`` if any key is null or repeated; returns the number of rows.
+
+    One job: the batch is grouped by key once, and the row count, the largest
+    key multiplicity and the null keys are read from that grouping.
+    """
+    null_key = F.lit(False)
+    for k in key:
+        null_key = null_key | F.col(k).isNull()
+    per_key = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).select("copies", null_key.alias("null_key"))
+    summary = per_key.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"),
+        F.coalesce(F.max("copies"), F.lit(0)).alias("most"),
+        F.coalesce(F.max(F.col("null_key").cast("int")), F.lit(0)).alias("nulls"),
+    ).first()
+    if summary.nulls or summary.most > 1:
+        raise InvalidBatch(f"statistics batch has a null or repeated key: {key_problems(batch, key).first().asDict()}")
+    return summary.rows
 
 
 def merge_keyed(stored: DataFrame, incoming: DataFrame, key: list[str], columns: list[str]) -> DataFrame:

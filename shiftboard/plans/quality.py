@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftboard.operators import decode as decode_ops
 from shiftboard.operators import quality as ops
@@ -42,7 +43,11 @@ def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_report_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.late_report_audit(tables.decoded_messages(spark, folder))
+    """Valid reports a 5-minute watermark can drop; the offset block size follows the log's span."""
+    lo, hi = tables.read_table(spark, folder, "defect_messages").agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    block = ops.offset_block((hi - lo + 1) if lo is not None else 0)
+    events = decode_ops.decode_messages(tables.messages(spark, folder)).select("msg_offset", "event_time")
+    return ops.late_report_audit(tables.decoded_messages(spark, folder), block=block, events=events)
 
 
 def coerce_report_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,8 +149,12 @@ def start_console(
     show = _print_changes(num_rows)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        show(batch, batch_id)
-        if changelog:
+        if not changelog:
+            show(batch, batch_id)
+            return
+        batch.persist()
+        try:
+            show(batch, batch_id)
             # One partition per batch, overwritten if a batch is replayed after a restart.
             (
                 batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
@@ -159,6 +163,8 @@ def start_console(
                 .partitionBy("batch_id")
                 .parquet(changelog)
             )
+        finally:
+            batch.unpersist()
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _start(writer, trigger, "window_count_console")
