@@ -311,6 +311,7 @@ def start_report_job(
     paths: JobPaths,
     trigger: Trigger = Trigger(),
     outputs: tuple[str, ...] = REPORT_JOB_OUTPUTS,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the report job's queries on one message stream; returns them.
 
@@ -319,7 +320,15 @@ def start_report_job(
     ``window_counts`` (a table of current window counts). With ``availableNow``
     the first hop runs to completion before the second starts; otherwise both
     run continuously.
+
+    ``state_partitions`` sets the number of state-store partitions of the
+    stateful queries. It is read when a query first starts and then fixed by its
+    checkpoint, so size it for the expected state: a handful per core for a
+    trickle, thousands for a plant-wide log. Left out, the session's
+    ``spark.sql.shuffle.partitions`` applies.
     """
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     hop_trigger = Trigger(interval=None, available_now=trigger.available_now)
     first = start_distinct_hop(spark, messages, paths, hop_trigger)
     queries = [] if trigger.available_now else [first]
