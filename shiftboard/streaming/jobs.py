@@ -10,8 +10,8 @@ The job runs in two hops, each query with its own checkpoint:
      appended as headerless CSV;
    - the console changelog of sliding 5-minute window counts, once a minute;
    - the statistics upsert: per-shift totals, replacing stored counts, once a minute;
-   - optionally the original database query, which upserts each changed window
-     count over its shift's row.
+   - optionally the window-count upsert, which writes each changed window
+     count over its shift's row (a row then holds one window's count).
 
 Two hops, because a query may carry only one watermark: broker time for the
 redelivery state, event time for the windows. Window counts use a 5-minute
@@ -185,8 +185,8 @@ def start_statistics_upsert(totals: DataFrame, store_path: str, checkpoint: str,
 
 
 def latest_changed_windows(batch: DataFrame) -> DataFrame:
-    """Per (failure, date, shift), the changed window with the greatest start: the row the
-    original row-by-row upsert leaves behind when rows are written in window order."""
+    """Per (failure, date, shift), the changed window with the greatest start: the row a
+    row-by-row upsert of window counts leaves behind when rows are written in window order."""
     return batch.groupBy("failure", "report_date", "shift").agg(F.max_by("cnt", "window_start").alias("fail_count")).select(
         F.col("failure").cast("bigint").alias("id_failure"),
         "fail_count",
@@ -196,7 +196,11 @@ def latest_changed_windows(batch: DataFrame) -> DataFrame:
 
 
 def start_as_built_upsert(counts: DataFrame, store_path: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    """The original database query: each changed window count overwrites its shift's row."""
+    """Window-count upsert: each changed window count overwrites its shift's row.
+
+    The stored value is then the latest window's count, not a shift total; kept
+    for stores that are read this way.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         store.upsert_statistics(batch.sparkSession, latest_changed_windows(batch), store_path)
@@ -316,7 +320,7 @@ def start_report_job(
     """Start the report job's queries on one message stream; returns them.
 
     ``outputs`` picks the second-hop queries: ``archive``, ``console``,
-    ``statistics``, ``as_built`` (the original window-count upsert) and
+    ``statistics``, ``as_built`` (the window-count upsert) and
     ``window_counts`` (a table of current window counts). With ``availableNow``
     the first hop runs to completion before the second starts; otherwise both
     run continuously.
