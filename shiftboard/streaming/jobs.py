@@ -88,10 +88,21 @@ def window_counts(decoded: DataFrame, watermark: str = WATERMARK_DELAY) -> DataF
     return flatten_window_counts(counts)
 
 
-def shift_totals(decoded: DataFrame, watermark: str = WATERMARK_DELAY) -> DataFrame:
-    """Running per-shift totals; the 8-hour window is the shift and bounds the state."""
-    valid = valid_reports(decoded).withWatermark("event_time", watermark)
-    return valid.groupBy(F.window("event_time", SHIFT_WINDOW), "stat_date", "shift", "failure").agg(
+def shift_totals(decoded: DataFrame, watermark: str = WATERMARK_DELAY, zone: str = "UTC") -> DataFrame:
+    """Running per-shift totals; the 8-hour window is the shift and bounds the state.
+
+    With a plant ``zone`` other than UTC, watermark and window run on the plant's
+    wall clock (the local reading written as if it were UTC), so windows start at
+    local 00:00, 08:00 and 16:00 also across daylight-saving changes, when shift 1
+    lasts 7 or 9 hours.
+    """
+    valid = valid_reports(decoded, zone)
+    clock = "event_time"
+    if zone.upper() != "UTC":
+        valid = valid.withColumn("wall_clock", F.from_utc_timestamp("event_time", zone))
+        clock = "wall_clock"
+    valid = valid.withWatermark(clock, watermark)
+    return valid.groupBy(F.window(clock, SHIFT_WINDOW), "stat_date", "shift", "failure").agg(
         F.count(F.lit(1)).alias("fail_count")
     ).select(
         F.col("failure").cast("bigint").alias("id_failure"),
@@ -316,6 +327,7 @@ def start_report_job(
     trigger: Trigger = Trigger(),
     outputs: tuple[str, ...] = REPORT_JOB_OUTPUTS,
     state_partitions: int | None = None,
+    zone: str = "UTC",
 ) -> list[StreamingQuery]:
     """Start the report job's queries on one message stream; returns them.
 
@@ -329,7 +341,8 @@ def start_report_job(
     stateful queries. It is read when a query first starts and then fixed by its
     checkpoint, so size it for the expected state: a handful per core for a
     trickle, thousands for a plant-wide log. Left out, the session's
-    ``spark.sql.shuffle.partitions`` applies.
+    ``spark.sql.shuffle.partitions`` applies. ``zone`` is the plant's time zone
+    for the shift totals (see ``shift_totals``).
     """
     if state_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
@@ -343,7 +356,7 @@ def start_report_job(
             window_counts(decoded), paths.checkpoint("console"), trigger, changelog=paths.changelog
         ),
         "statistics": lambda: start_statistics_upsert(
-            shift_totals(decoded), paths.statistics, paths.checkpoint("statistics"), trigger
+            shift_totals(decoded, zone=zone), paths.statistics, paths.checkpoint("statistics"), trigger
         ),
         "as_built": lambda: start_as_built_upsert(
             window_counts(decoded), paths.statistics_as_built, paths.checkpoint("as_built"), trigger

@@ -103,3 +103,30 @@ def test_report_job_counts_shift_totals_and_archives(spark, scratch):
     assert jobs.read_archive(spark, paths.archive).count() == 8
     changelog = spark.read.parquet(paths.changelog)
     assert changelog.where("failure = 1").agg(F.max("cnt")).first()[0] == 2
+
+
+def test_plant_zone_totals_follow_local_shifts(spark, scratch):
+    # Made-up reports around the Berlin clock change of 2020-10-25 (02:30 local occurs twice).
+    def at(offset, seconds, arrival_offset):
+        payload = json.dumps({"machine": 1, "failure": 1, "posx": 0, "posy": 0, "timestamp": seconds})
+        arrival = dt.datetime(2020, 10, 25) + dt.timedelta(seconds=arrival_offset)
+        return (offset, 0, arrival, payload.encode())
+
+    rows = [at(0, 1603585800, 1), at(1, 1603589400, 2), at(2, 1603605600, 3)]
+    log = os.path.join(scratch, "log")
+    write_segments(spark, log, [rows])
+    root = os.path.join(scratch, "job")
+    decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset",))
+    query = jobs.start_statistics_upsert(jobs.shift_totals(decoded, zone="Europe/Berlin"), f"{root}/stats", f"{root}/ck", ONCE)
+    jobs.await_all(spark, [query])
+    got = {(r.stat_date.isoformat(), r.shift): r.fail_count for r in store.read_statistics(spark, f"{root}/stats").collect()}
+    # 1603605600 is 2020-10-25 06:00 UTC = 07:00 local, still shift 1 (which lasts 9 hours that day).
+    assert got == {("2020-10-25", 1): 3}
+
+
+def test_command_line_lists_jobs(capsys):
+    from shiftboard.__main__ import main
+
+    assert main(["list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "shift_failure_totals" in names and "statistics_upsert" in names
