@@ -97,6 +97,21 @@ WINDOW_COUNTS = T.StructType(
     ]
 )
 
+# Decoded reports stored by production date.
+REPORT_TABLE = T.StructType(
+    [
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("broker_ts", T.TimestampType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("machine", T.IntegerType()),
+        T.StructField("failure", T.IntegerType()),
+        T.StructField("posx", T.IntegerType()),
+        T.StructField("posy", T.IntegerType()),
+        T.StructField("epoch_seconds", T.LongType()),
+        T.StructField("report_date", T.DateType()),
+    ]
+)
+
 # Declared keys of the store's tables.
 TABLE_KEYS = {
     "machines": ["machine_id"],

@@ -94,3 +94,19 @@ def test_plans_have_no_python_rows_and_prune_partitions(spark, scratch):
     )
     explained = lookup._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(stat_date" in explained and "2026-03-04" in explained
+
+
+def test_report_table_prunes_to_a_date_range(spark, scratch):
+    from shiftboard.operators.reports import valid_reports
+    from shiftboard.operators.totals import shift_failure_totals
+    from shiftboard.plans.store import read_report_table, report_table
+
+    folder = support.data_dir("sf0.01")
+    path = f"{scratch}/reports"
+    report_table(spark, folder, path)
+    week = read_report_table(spark, path, "2026-03-09", "2026-03-15")
+    plan = week._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "2026-03-09" in plan
+    from_table = shift_failure_totals(valid_reports(week))
+    from_log = totals.shift_failure_totals(spark, folder).where(F.col("stat_date").between("2026-03-09", "2026-03-15"))
+    assert sorted(map(tuple, from_table.collect())) == sorted(map(tuple, from_log.collect()))
