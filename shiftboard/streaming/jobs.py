@@ -115,7 +115,10 @@ def shift_totals(decoded: DataFrame, watermark: str = WATERMARK_DELAY, zone: str
 def _start(writer, trigger: Trigger, name: str | None) -> StreamingQuery:
     if name:
         writer = writer.queryName(name)
-    return writer.trigger(**trigger.options()).start()
+    options = trigger.options()
+    if options:
+        writer = writer.trigger(**options)
+    return writer.start()
 
 
 def start_archive(decoded: DataFrame, path: str, checkpoint: str, trigger: Trigger = AS_DATA_ARRIVES) -> StreamingQuery:
@@ -303,10 +306,26 @@ def start_distinct_hop(
     if trigger.available_now:
         await_all(spark, [query])
     else:
-        query.processAllAvailable()
+        wait_for_data(query)
     return query
 
 
+def wait_for_data(query: StreamingQuery, poll_seconds: float = 1.0) -> None:
+    """Block until ``query`` has committed a batch with input rows (its sink then exists).
+
+    Unlike ``processAllAvailable`` this returns while data keeps arriving. A
+    query that fails meanwhile raises its error.
+    """
+    while True:
+        if not query.isActive:
+            if query.exception() is not None:
+                raise query.exception()
+            return
+        if any(p.get("numInputRows", 0) > 0 for p in query.recentProgress):
+            return
+        query.awaitTermination(poll_seconds)
+
+
 def distinct_message_stream(spark: SparkSession, paths: JobPaths, files_per_trigger: int | None = None) -> DataFrame:
     """The second hop's input: the distinct-message table read as a stream, in commit order.
 

@@ -130,3 +130,24 @@ def test_command_line_lists_jobs(capsys):
     assert main(["list"]) == 0
     names = capsys.readouterr().out.split()
     assert "shift_failure_totals" in names and "statistics_upsert" in names
+
+
+def test_report_job_runs_continuously_until_stopped(spark, scratch):
+    log = os.path.join(scratch, "log")
+    write_segments(spark, log, BATCHES[:2])
+    paths = jobs.JobPaths(os.path.join(scratch, "job"))
+    queries = jobs.start_report_job(spark, segment_stream(spark, log), paths, jobs.Trigger("1 second"), outputs=("statistics",))
+    try:
+        write_segments(spark, log, BATCHES[2:])
+        deadline = dt.datetime.now() + dt.timedelta(seconds=90)
+        stats = {}
+        while dt.datetime.now() < deadline:
+            stats = {r.id_failure: r.fail_count for r in store.read_statistics(spark, paths.statistics).collect()}
+            if stats == {1: 4, 2: 2, 3: 1, 4: 1}:
+                break
+            queries[-1].awaitTermination(2)
+        assert all(q.isActive for q in queries)
+        assert stats == {1: 4, 2: 2, 3: 1, 4: 1}
+    finally:
+        for q in queries:
+            q.stop()
