@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftboard.operators import decode as decode_ops
 from shiftboard.operators import quality as ops
 from shiftboard.operators import requests as req
+from shiftboard.session import work_dir
 from shiftboard.sources import tables
 
 
@@ -19,8 +20,17 @@ def audited_messages(spark: SparkSession, folder: str) -> DataFrame:
     return ops.quarantine_reasons(decoded)
 
 
-def malformed_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.malformed_message_quarantine(audited_messages(spark, folder))
+def malformed_message_quarantine(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Split the log into quarantined messages (with their first reason) and passed ones.
+
+    Every distinct message is written once, in one pass, to a table partitioned
+    by ``status``: ``<path>/status=quarantined`` holds msg_offset, broker_ts,
+    value and reason; ``<path>/status=passed`` holds the other messages
+    unchanged. Returns the quarantine read back.
+    """
+    path = path or work_dir(spark, "message-audit")
+    ops.write_message_audit(audited_messages(spark, folder), path)
+    return ops.read_quarantine(spark, path)
 
 
 def unknown_reference_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,3 +110,19 @@ def test_report_table_prunes_to_a_date_range(spark, scratch):
     from_table = shift_failure_totals(valid_reports(week))
     from_log = totals.shift_failure_totals(spark, folder).where(F.col("stat_date").between("2026-03-09", "2026-03-15"))
     assert sorted(map(tuple, from_table.collect())) == sorted(map(tuple, from_log.collect()))
+
+
+def test_quarantine_and_passed_messages_split_the_log(spark, scratch):
+    from shiftboard.operators.quality import read_passed
+    from shiftboard.plans import quality
+
+    folder = support.data_dir("odd")
+    path = f"{scratch}/audit"
+    quarantined = quality.malformed_message_quarantine(spark, folder, path)
+    passed = read_passed(spark, path)
+    distinct = tables.messages(spark, folder).select("msg_offset").distinct().count()
+    assert quarantined.count() + passed.count() == distinct
+    assert quarantined.join(passed, "msg_offset").count() == 0
+    raw = tables.messages(spark, folder).dropDuplicates(["msg_offset"])
+    same = passed.join(raw, ["msg_offset", "msg_partition", "broker_ts", "value"])
+    assert same.count() == passed.count()
