@@ -220,3 +220,44 @@ SELECT CAST(failure AS BIGINT) AS id_failure, count(*) AS fail_count, CAST(wall
        CAST(hour(wall) // 8 + 1 AS BIGINT) AS shift
 FROM local GROUP BY ALL
 """
+
+
+def daily_top_machines(valid: DataFrame, machines: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` machines with most reports each day, with name and share of the day's reports.
+
+    Reports are counted once per (date, machine), the null machine included so
+    that the day's total covers every valid report; the ranking window then runs
+    over one row per machine and day.
+    """
+    per_machine = materialize(valid.groupBy("stat_date", "machine").agg(F.count(F.lit(1)).alias("reports")))
+    day_totals = per_machine.groupBy("stat_date").agg(F.sum("reports").alias("day_reports"))
+    ranked = Window.partitionBy("stat_date").orderBy(F.desc("reports"), F.asc("machine"))
+    top = (
+        per_machine.where(F.col("machine").isNotNull())
+        .select("stat_date", "machine", "reports", F.row_number().over(ranked).alias("day_rank"))
+        .where(F.col("day_rank") <= k)
+    )
+    names = machines.select(F.col("machine_id"), F.col("name").alias("machine_name"))
+    return (
+        top.join(day_totals, "stat_date")
+        .join(names, F.col("machine") == F.col("machine_id"), "left")
+        .select(
+            "stat_date",
+            F.col("day_rank").cast("int").alias("day_rank"),
+            F.col("machine").cast("int").alias("machine"),
+            "machine_name",
+            "reports",
+            (F.col("reports") / F.col("day_reports")).alias("share"),
+        )
+    )
+
+
+DAILY_TOP_MACHINES_SQL = WITH_REPORTS + """,
+per_machine AS (SELECT stat_date, machine, count(*) AS reports FROM valid_reports GROUP BY ALL),
+day_totals AS (SELECT stat_date, sum(reports) AS day_reports FROM per_machine GROUP BY stat_date),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY stat_date ORDER BY reports DESC, machine ASC) AS INTEGER) AS day_rank
+           FROM per_machine WHERE machine IS NOT NULL)
+SELECT r.stat_date, r.day_rank, r.machine, m.name AS machine_name, r.reports, r.reports / t.day_reports AS share
+FROM ranked r JOIN day_totals t USING (stat_date) LEFT JOIN machines m ON m.machine_id = r.machine
+WHERE r.day_rank <= 5
+"""

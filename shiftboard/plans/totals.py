@@ -68,3 +68,8 @@ def failure_pareto(spark: SparkSession, folder: str) -> DataFrame:
 def plant_zone_shift_totals(spark: SparkSession, folder: str, zone: str = PLANT_ZONE) -> DataFrame:
     """Shift totals by the plant's local wall clock."""
     return ops.plant_zone_shift_totals(tables.decoded_messages(spark, folder), zone)
+
+
+def daily_top_machines(spark: SparkSession, folder: str) -> DataFrame:
+    """The five machines with most reports each day, for the daily quality meeting."""
+    return ops.daily_top_machines(tables.valid_message_reports(spark, folder), tables.machines(spark, folder))
