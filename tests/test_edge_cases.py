@@ -1,7 +1,10 @@
 """Edge cases of decoding, shifts, coercion and windows, on small rows built here."""
 
 import datetime as dt
+import json
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shiftboard.functions import assign_shift, coerce_int, production_date
@@ -145,3 +148,50 @@ def test_archive_lines_parse_strictly(spark):
     assert rows[2].event_time is None and rows[2].machine == 148
     assert (rows[3].event_time, rows[3].machine, rows[3].failure, rows[3].posx, rows[3].posy) == (None, None, None, None, -1)
     assert rows[4].event_time is None
+
+
+# Made-up payloads: valid reports, wrong types, out-of-range numbers, extra keys, garbage.
+FIELD_VALUES = st.one_of(
+    st.integers(min_value=-(2**31), max_value=2**31 - 1),
+    st.integers(min_value=2**31, max_value=2**40),
+    st.floats(allow_nan=False, allow_infinity=False),
+    st.text(alphabet="0123456789", min_size=1, max_size=4),
+    st.none(),
+    st.booleans(),
+)
+REPORT_KEYS = ["machine", "failure", "posx", "posy", "timestamp"]
+
+
+@st.composite
+def payloads(draw):
+    kind = draw(st.sampled_from(["object", "object", "object", "garbage", "array"]))
+    if kind == "garbage":
+        return draw(st.sampled_from(["", "not json", '{"machine":1,', "null", "42", '"x"']))
+    if kind == "array":
+        return "[1, 2]"
+    keys = draw(st.lists(st.sampled_from(REPORT_KEYS + ["note", "Machine"]), unique=True))
+    obj = {k: draw(FIELD_VALUES) for k in keys}
+    text = json.dumps(obj, separators=draw(st.sampled_from([(",", ":"), (", ", ": ")])))
+    return text
+
+
+def expected_fields(text):
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return (None,) * 5
+    if not isinstance(obj, dict):
+        return (None,) * 5
+    out = []
+    for key, bits in zip(REPORT_KEYS, [32, 32, 32, 32, 64]):
+        v = obj.get(key)
+        ok = isinstance(v, int) and not isinstance(v, bool) and -(2 ** (bits - 1)) <= v < 2 ** (bits - 1)
+        out.append(v if ok else None)
+    return tuple(out)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(payloads(), min_size=1, max_size=30))
+def test_decode_matches_a_plain_json_reading(spark, texts):
+    got = decoded_rows(spark, texts)
+    assert got == [expected_fields(t) for t in texts]
