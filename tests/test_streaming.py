@@ -151,3 +151,31 @@ def test_report_job_runs_continuously_until_stopped(spark, scratch):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_console_prints_changed_window_counts(spark, scratch, capsys):
+    log = os.path.join(scratch, "log")
+    write_segments(spark, log, BATCHES[:2])
+    decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset",))
+    query = jobs.start_console(jobs.window_counts(decoded), os.path.join(scratch, "ck"), ONCE)
+    jobs.await_all(spark, [query])
+    printed = capsys.readouterr().out
+    assert "batch 0" in printed and "batch 1" in printed
+    assert "2020-12-10 08:16:00" in printed
+
+
+def test_one_failing_query_stops_the_job(spark, scratch):
+    import pytest
+
+    log = os.path.join(scratch, "log")
+    write_segments(spark, log, BATCHES)
+    decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset",))
+
+    def broken_sink(batch, batch_id):
+        raise RuntimeError("sink unavailable")
+
+    failing = decoded.writeStream.option("checkpointLocation", os.path.join(scratch, "ck1")).foreachBatch(broken_sink).start()
+    healthy = jobs.start_console(jobs.window_counts(decoded), os.path.join(scratch, "ck2"), jobs.Trigger("1 second"))
+    with pytest.raises(Exception):
+        jobs.await_all(spark, [failing, healthy])
+    assert not healthy.isActive and not failing.isActive
