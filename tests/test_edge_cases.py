@@ -195,3 +195,26 @@ def expected_fields(text):
 def test_decode_matches_a_plain_json_reading(spark, texts):
     got = decoded_rows(spark, texts)
     assert got == [expected_fields(t) for t in texts]
+
+
+def test_lookup_takes_request_text_as_values_only(spark):
+    from shiftboard.operators.statistics import shift_statistics_lookup
+
+    stats = spark.createDataFrame(
+        [(1, 5, dt.date(2026, 3, 4), 2), (2, 6, dt.date(2026, 3, 4), 2), (1, 7, dt.date(2026, 3, 4), 1)],
+        "id_failure bigint, fail_count bigint, stat_date date, shift bigint",
+    )
+    assert sorted(r.id_failure for r in shift_statistics_lookup(stats, "2", "2026-03-04").collect()) == [1, 2]
+    assert shift_statistics_lookup(stats, " 2 ", "2026-03-04").count() == 2
+    # Made-up hostile or broken request parameters.
+    for shift, date in [
+        ("2; DELETE FROM shift_statistics", "2026-03-04"),
+        ("2", "2026-03-04' OR '1'='1"),
+        ("abc", "2026-03-04"),
+        ("2", "2026-02-30"),
+        ("2", "04.03.2026"),
+        (None, "2026-03-04"),
+        ("2", None),
+        ("3", "2026-03-04"),
+    ]:
+        assert shift_statistics_lookup(stats, shift, date).count() == 0, (shift, date)
