@@ -78,11 +78,10 @@ def one_per_offset(df: DataFrame) -> DataFrame:
     """One row per ``msg_offset``. Copies of an offset are identical, so any one may stay.
 
     This is a hash aggregate on the offset with map-side combining: the shuffle is
-    spread evenly whatever the skew of machines or failure types. Each column is
-    taken with ``max``, which on identical copies returns the copy's value; unlike
-    the ``first`` behind ``dropDuplicates`` it is deterministic, so a plan that
-    uses the deduplicated reports in several branches shares one scan and one
-    shuffle instead of repeating them.
+    spread evenly whatever the skew of machines or failure types, and copies in
+    the same input split are merged before it. Each column is taken with ``max``,
+    which on identical copies returns the copy's value and, unlike the ``first``
+    behind ``dropDuplicates``, is a deterministic expression.
     """
     others = [c for c in df.columns if c != "msg_offset"]
     return df.groupBy("msg_offset").agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
