@@ -1,0 +1 @@
+"""Batch jobs: functions of (spark, tables_folder) returning a DataFrame."""

@@ -1,0 +1 @@
+"""Writers: the Parquet report store and message publishing."""

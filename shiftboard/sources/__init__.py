@@ -1,0 +1 @@
+"""Batch table readers for the report tables stored as Parquet."""

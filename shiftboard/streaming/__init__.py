@@ -1,0 +1 @@
+"""Structured Streaming: message sources and the report job."""
