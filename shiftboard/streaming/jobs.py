@@ -247,17 +247,24 @@ def start_distinct_messages(messages: DataFrame, path: str, checkpoint: str, tri
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: int = 5) -> None:
-    """Wait until every query has ended; when one fails, stop the others and raise its error."""
+    """Wait until every query has ended; when one fails, stop the others and raise its error.
+
+    Only the given queries are watched, so a query that failed earlier in the
+    same session does not end this job.
+    """
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination(poll_seconds)
+        while True:
             for q in queries:
                 if not q.isActive and q.exception() is not None:
                     raise q.exception()
-            spark.streams.resetTerminated()
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
+            active = [q for q in queries if q.isActive]
+            if not active:
+                return
+            try:
+                active[0].awaitTermination(poll_seconds)
+            except Exception:
+                # Its error is raised from q.exception() on the next pass.
+                continue
     finally:
         for q in queries:
             if q.isActive:
