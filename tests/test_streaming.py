@@ -179,3 +179,20 @@ def test_one_failing_query_stops_the_job(spark, scratch):
     with pytest.raises(Exception):
         jobs.await_all(spark, [failing, healthy])
     assert not healthy.isActive and not failing.isActive
+
+
+def test_command_line_runs_the_stream_job_once(spark, scratch):
+    from shiftboard.__main__ import main
+
+    log = os.path.join(scratch, "log")
+    write_segments(spark, log, BATCHES)
+    root = os.path.join(scratch, "job")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert main(["stream", log, root, "--once", "--state-partitions", "4"]) == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    paths = jobs.JobPaths(root)
+    assert jobs.read_archive(spark, paths.archive).count() == 8
+    stats = {r.id_failure: r.fail_count for r in store.read_statistics(spark, paths.statistics).collect()}
+    assert stats == {1: 4, 2: 2, 3: 1, 4: 1}
