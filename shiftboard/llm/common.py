@@ -31,3 +31,12 @@ def bounded_sample(df: DataFrame, key: str, size: int) -> DataFrame:
     """About ``size`` rows of ``df`` (all of them if there are fewer), chosen by a hash of ``key``."""
     step = max(1, df.count() // size)
     return df.where(F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(step)) == 0)
+
+
+#: A side of a join with at most this many ids (some 30 MB) is sent to every task.
+BROADCAST_ROWS = 2_000_000
+
+
+def small_enough(table: DataFrame) -> DataFrame:
+    """``table`` (a saved one) marked for broadcast if its row count allows it; a shuffled join otherwise."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
