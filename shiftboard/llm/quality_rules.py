@@ -29,6 +29,11 @@ STOP_WORDS = (
 ).split()
 
 
+STATISTICS = (
+    "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words",
+)
+
+
 class Limit(NamedTuple):
     """A text of ``from_words`` or more breaks the limit if ``measure`` is below ``least`` or above ``most``."""
 
@@ -102,7 +107,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
                 F.lit(0),
             ),
         )
-        .drop("windows", "ordered", "repeats")
+        # Out of a generator, so that a filter on the statistics is not moved below it and computed anew.
+        .select("doc", F.inline(F.array(F.struct(*STATISTICS))))
     )
 
 
@@ -148,4 +154,4 @@ def good_documents(docs: DataFrame, limits: Sequence[Limit] = LIMITS) -> DataFra
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict for every row of the ``documents`` table."""
-    return judged(documents(spark, folder)).select(F.col("doc.doc_id").alias("doc_id"), "*").drop("doc", "lines", "words")
+    return judged(documents(spark, folder)).select("doc.doc_id", *STATISTICS, "base_failed", "kept")
