@@ -19,14 +19,15 @@ def components(links: DataFrame) -> DataFrame:
     edges = saved(
         links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links"
     )
-    before = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
+        ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(
+            edges.select("v", F.lit(0), F.lit(1))
+        )
+        ups = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if ups.where("up + down > 1").isEmpty():
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionAll(
-                edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+                edges.select("v", F.col("v").alias("component")).distinct()
             )
-        before = state
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
         moved = saved(
