@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LEADING_INT = r"^[ \t]*([+-]?[0-9]+)"
-CLEAN_INT = r"^-?[0-9]+$"
+CLEAN_INT = r"^-?[0-9]+\z"
 
 
 def coerce_int(text: Column) -> Column:

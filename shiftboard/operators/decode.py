@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shiftboard.functions.timeconv import epoch_to_timestamp
 from shiftboard.schemas import REPORT_JSON
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 REPORT_FIELDS = ["machine", "failure", "posx", "posy"]
 DECODED_COLUMNS = ["event_time", *REPORT_FIELDS, "epoch_seconds"]
 
@@ -26,16 +27,21 @@ def payload_text(value: Column) -> Column:
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one JSON object.
+    """True when ``text`` is one JSON object and nothing else.
 
-    The object-keys parse only runs for the rare rows where the schema parse found
-    no field, so well-formed messages are parsed once.
+    The parser stops at the end of the first object. A text that is one pair of braces
+    with none inside cannot hold more, so well-formed messages are parsed once; for
+    others, the text put into an array must be one element of it. The object-keys parse
+    only runs for the rare rows where the schema parse found no field.
     """
+    flat = text.rlike(r"^\s*\{[^{}]*\}\s*\z")
+    alone = flat | F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
     found_any = F.lit(False)
     for name in [*REPORT_FIELDS, "timestamp"]:
         found_any = found_any | parsed[name].isNotNull()
     return (
         F.when(text.isNull() | (F.length(text) == 0), F.lit(False))
+        .when(~alone, F.lit(False))
         .when(found_any, F.lit(True))
         .otherwise(F.json_object_keys(text).isNotNull())
     )
@@ -58,7 +64,7 @@ def decode_messages(
     text = payload_text(F.col("value"))
     parsed = messages.select(
         *carried,
-        F.inline(F.array(F.struct(text.alias("_text"), F.from_json(text, REPORT_JSON).alias("_json")))),
+        F.inline(F.array(F.struct(text.alias("_text"), F.from_json(text, REPORT_JSON, STRICT).alias("_json")))),
     )
     checked = parsed.select(
         *carried, is_json_object(F.col("_text"), F.col("_json")).alias("_object"), F.col("_json")

@@ -18,7 +18,7 @@ STATISTICS_COLUMNS = ["id_failure", "fail_count", "stat_date", "shift"]
 
 
 def parse_shift_param(text: str | None):
-    """Shift number from request text: an integer, else None."""
+    """Shift number from request text: an integer of at most 64 bits, else None."""
     if text is None:
         return None
     stripped = text.strip()
@@ -26,7 +26,8 @@ def parse_shift_param(text: str | None):
     digits = stripped[1:] if sign else stripped
     if not digits.isascii() or not digits.isdigit():
         return None
-    return int(stripped)
+    number = int(stripped) if len(digits) < 20 else 2**63
+    return number if -(2**63) <= number < 2**63 else None
 
 
 def shift_statistics_lookup(statistics: DataFrame, shift: str | None, date: str | None) -> DataFrame:

@@ -52,7 +52,7 @@ def synthesize_reports(
     day_list = spark.range(max(days, 0)).select(F.date_sub(F.lit(end), F.col("id").cast("int")).alias("day"))
     day_key = F.date_format("day", "yyyy-MM-dd")
     per_day = day_list.select("day", (F.lit(low) + draw(seed, day_key, "rows", modulus=high - low + 1)).alias("n"))
-    rows = per_day.select("day", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("row"))
+    rows = per_day.where("n > 0").select("day", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("row"))
     picks = rows.select(
         "day",
         "row",

@@ -2,9 +2,9 @@
 
 The job runs in two hops, each query with its own checkpoint:
 
-1. Redelivered copies of a log record (same offset) are removed, with state kept
-   only until the broker-time watermark passes them, and each offset is written
-   once to a Parquet table of distinct messages.
+1. Redelivered copies of a log record (same partition and offset) are removed, with
+   state kept for a day of broker time, so that a lagging partition loses nothing,
+   and each record is written once to a Parquet table of distinct messages.
 2. That table is read as a stream and decoded; it feeds independent queries:
    - the raw archive: every decoded message, malformed and late ones included,
      appended as headerless CSV;
@@ -14,10 +14,10 @@ The job runs in two hops, each query with its own checkpoint:
      count over its shift's row (a row then holds one window's count).
 
 Two hops, because a query may carry only one watermark: broker time for the
-redelivery state, event time for the windows. Window counts use a 5-minute
-event-time watermark; shift totals are grouped by an 8-hour tumbling window that
-coincides with the shift, so their state is dropped once the shift is behind the
-watermark and a report is only lost when its whole shift already is.
+redelivery state, event time for the windows. Inspection clocks may be wrong, so no
+single report may end the windows of all others: a report whose clock runs ahead of
+the log does not move the watermark. Shift totals have no watermark at all: their
+state is a few rows per failure type and day, and no report is ever too late.
 """
 
 from __future__ import annotations
@@ -27,25 +27,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftboard.operators.archive import ARCHIVE_COLUMNS, parse_archive_lines
 from shiftboard.operators.decode import decode_messages
 from shiftboard.operators.reports import valid_reports
-from shiftboard.operators.windows import SLIDE_DURATION, WINDOW_DURATION, flatten_window_counts
-from shiftboard.schemas import WINDOW_COUNTS
+from shiftboard.operators.windows import SLIDE_DURATION, WINDOW_DURATION
+from shiftboard.schemas import MESSAGE, WINDOW_COUNTS
 from shiftboard.sinks import store
 from shiftboard.streaming.sources import segment_stream
 
-WATERMARK_DELAY = "5 minutes"
-REDELIVERY_DELAY = "10 minutes"
+#: How far a clock may run ahead of the log before its reports are counted apart.
+CLOCK_LEAD = "5 minutes"
+#: Windows end five minutes after the newest report at most and stay open for ten more.
+WATERMARK_DELAY = "15 minutes"
+REDELIVERY_DELAY = "1 day"
 AGGREGATE_TRIGGER = "1 minute"
-SHIFT_WINDOW = "8 hours"
-CONSOLE_ROWS = 20
 
 # Archive lines write the event time as yyyy-MM-ddTHH:mm:ss.SSSZ in UTC.
 ARCHIVE_WRITE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 WINDOW_COUNT_KEY = ["window_start", "report_date", "shift", "failure"]
+STORED_COUNTS = T.StructType([*WINDOW_COUNTS.fields, T.StructField("closes", T.TimestampType())])
 
 
 @dataclass(frozen=True)
@@ -67,44 +70,59 @@ AS_DATA_ARRIVES = Trigger(interval=None)
 
 
 def distinct_offsets(messages: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Each log offset once. Copies share their broker time, so state expires with its watermark."""
-    return messages.withWatermark("broker_ts", delay).dropDuplicates(["msg_offset", "broker_ts"])
+    """Each log record once. Offsets count per partition; copies share their broker time."""
+    return messages.withWatermark("broker_ts", delay).dropDuplicates(["msg_partition", "msg_offset", "broker_ts"])
 
 
 def decoded_stream(messages: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
     """Decoded reports of the stream, one per offset, malformed ones included."""
-    return decode_messages(distinct_offsets(messages, delay), ("msg_offset",))
+    return decode_messages(distinct_offsets(messages, delay), ("msg_offset", "broker_ts"))
 
 
 def window_counts(decoded: DataFrame, watermark: str = WATERMARK_DELAY) -> DataFrame:
-    """Running sliding-window counts under an event-time watermark."""
-    valid = valid_reports(decoded).withWatermark("event_time", watermark)
-    counts = valid.groupBy(
+    """Running sliding-window counts; ``decoded`` must carry ``broker_ts``.
+
+    A window's state expires once the watermark passes ``closes``: its end, or for
+    reports with a clock ahead of the log the minute they arrived in. Such reports
+    thus have counts of their own, which ``whole_counts`` adds to the others.
+    """
+    ahead = F.col("event_time") > F.col("broker_ts") + F.expr(f"INTERVAL {CLOCK_LEAD}")
+    windowed = valid_reports(decoded).select(
         F.window("event_time", WINDOW_DURATION, SLIDE_DURATION).alias("window"),
         F.col("stat_date").alias("report_date"),
         "shift",
         "failure",
-    ).agg(F.count(F.lit(1)).alias("cnt"))
-    return flatten_window_counts(counts)
+        F.when(ahead, F.date_trunc("minute", "broker_ts")).alias("arrived"),
+    )
+    counts = (
+        windowed.withColumn("closes", F.coalesce("arrived", "window.end"))
+        .withWatermark("closes", watermark)
+        .groupBy("closes", "window", "report_date", "shift", "failure")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    return counts.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "report_date",
+        F.col("shift").cast("int").alias("shift"),
+        F.col("failure").cast("int").alias("failure"),
+        "cnt",
+        "closes",
+    )
 
 
-def shift_totals(decoded: DataFrame, watermark: str = WATERMARK_DELAY, zone: str = "UTC") -> DataFrame:
-    """Running per-shift totals; the 8-hour window is the shift and bounds the state.
+def whole_counts(counts: DataFrame) -> DataFrame:
+    """Window counts with the reports of fast clocks added to the others."""
+    return counts.groupBy(*[c for c in WINDOW_COUNTS.fieldNames() if c != "cnt"]).agg(F.sum("cnt").alias("cnt"))
 
-    With a plant ``zone`` other than UTC, watermark and window run on the plant's
-    wall clock (the local reading written as if it were UTC), so windows start at
-    local 00:00, 08:00 and 16:00 also across daylight-saving changes, when shift 1
-    lasts 7 or 9 hours.
+
+def shift_totals(decoded: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Running per-shift totals of all valid reports, however late.
+
+    Date and shift follow the plant's wall clock if ``zone`` is given.
     """
-    valid = valid_reports(decoded, zone)
-    clock = "event_time"
-    if zone.upper() != "UTC":
-        valid = valid.withColumn("wall_clock", F.from_utc_timestamp("event_time", zone))
-        clock = "wall_clock"
-    valid = valid.withWatermark(clock, watermark)
-    return valid.groupBy(F.window(clock, SHIFT_WINDOW), "stat_date", "shift", "failure").agg(
-        F.count(F.lit(1)).alias("fail_count")
-    ).select(
+    totals = valid_reports(decoded, zone).groupBy("stat_date", "shift", "failure")
+    return totals.agg(F.count(F.lit(1)).alias("fail_count")).select(
         F.col("failure").cast("bigint").alias("id_failure"),
         "fail_count",
         "stat_date",
@@ -140,19 +158,18 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return parse_archive_lines(spark.read.text(path).withColumnRenamed("value", "line"))
 
 
-def _print_changes(num_rows: int) -> Callable[[DataFrame, int], None]:
-    def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"-------- batch {batch_id} --------")
-        batch.orderBy("window_start", "report_date", "shift", "failure").show(num_rows, truncate=False)
-
-    return show
+def print_rows(batch: DataFrame, batch_id: int) -> None:
+    """Print every row, one partition at a time, so that the driver never holds them all."""
+    print(f"-------- batch {batch_id} --------")
+    print(" | ".join(batch.columns))
+    for row in batch.orderBy("window_start", "report_date", "shift", "failure").toLocalIterator():
+        print(" | ".join(map(str, row)))
 
 
 def start_console(
     counts: DataFrame,
     checkpoint: str,
     trigger: Trigger = Trigger(),
-    num_rows: int = CONSOLE_ROWS,
     changelog: str | None = None,
 ) -> StreamingQuery:
     """Print the window counts that changed at each trigger, untruncated.
@@ -160,15 +177,15 @@ def start_console(
     With ``changelog`` the same changed rows are also appended, with their batch
     id, to a Parquet table, so the printed output can be checked afterwards.
     """
-    show = _print_changes(num_rows)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = whole_counts(batch)
         if not changelog:
-            show(batch, batch_id)
+            print_rows(batch, batch_id)
             return
         batch.persist()
         try:
-            show(batch, batch_id)
+            print_rows(batch, batch_id)
             # One partition per batch, overwritten if a batch is replayed after a restart.
             (
                 batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
@@ -217,22 +234,29 @@ def start_as_built_upsert(counts: DataFrame, store_path: str, checkpoint: str, t
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_statistics(batch.sparkSession, latest_changed_windows(batch), store_path)
+        store.upsert_statistics(batch.sparkSession, latest_changed_windows(whole_counts(batch)), store_path)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _start(writer, trigger, "statistics_upsert_as_built")
 
 
 def start_window_count_table(counts: DataFrame, table: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Keep a table of window counts current: each batch's changed windows replace their rows."""
+    """Keep a table of window counts current: each batch's changed counts replace their rows."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_keyed(batch.sparkSession, batch, table, WINDOW_COUNTS, WINDOW_COUNT_KEY, "report_date")
+        store.upsert_keyed(
+            batch.sparkSession, batch, table, STORED_COUNTS, [*WINDOW_COUNT_KEY, "closes"], "report_date"
+        )
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _start(writer, trigger, "window_counts")
 
 
+def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The current count of every window in a table that ``start_window_count_table`` keeps."""
+    return whole_counts(store.read_or_empty(spark, table, STORED_COUNTS)).select(*WINDOW_COUNTS.fieldNames())
+
+
 def start_distinct_messages(messages: DataFrame, path: str, checkpoint: str, trigger: Trigger = AS_DATA_ARRIVES) -> StreamingQuery:
     """Append each log offset once to a Parquet table of messages, exactly once per checkpoint."""
     writer = (
@@ -308,11 +332,15 @@ class JobPaths:
 def start_distinct_hop(
     spark: SparkSession, messages: DataFrame, paths: JobPaths, trigger: Trigger = AS_DATA_ARRIVES
 ) -> StreamingQuery:
-    """Start the first hop and wait until its table exists, so readers use its commit log."""
+    """Start the first hop and wait until its table exists, so readers use its commit log.
+
+    After a restart the table is there, and nothing waits for new messages.
+    """
+    resumed = store.table_exists(spark, paths.messages, MESSAGE)
     query = start_distinct_messages(messages, paths.messages, paths.checkpoint("distinct_messages"), trigger)
     if trigger.available_now:
         await_all(spark, [query])
-    else:
+    elif not resumed:
         wait_for_data(query)
     return query
 
@@ -370,12 +398,21 @@ def start_report_job(
     ``spark.sql.shuffle.partitions`` applies. ``zone`` is the plant's time zone
     for the shift totals (see ``shift_totals``).
     """
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or before))
+    try:
+        return _start_queries(spark, messages, paths, trigger, outputs, zone)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _start_queries(
+    spark: SparkSession, messages: DataFrame, paths: JobPaths, trigger: Trigger, outputs: tuple[str, ...], zone: str
+) -> list[StreamingQuery]:
     hop_trigger = Trigger(interval=None, available_now=trigger.available_now)
     first = start_distinct_hop(spark, messages, paths, hop_trigger)
     queries = [] if trigger.available_now else [first]
-    decoded = decode_messages(distinct_message_stream(spark, paths), ("msg_offset",))
+    decoded = decode_messages(distinct_message_stream(spark, paths), ("msg_offset", "broker_ts"))
     starters = {
         "archive": lambda: start_archive(decoded, paths.archive, paths.checkpoint("archive"), hop_trigger),
         "console": lambda: start_console(

@@ -218,3 +218,27 @@ def test_lookup_takes_request_text_as_values_only(spark):
         ("3", "2026-03-04"),
     ]:
         assert shift_statistics_lookup(stats, shift, date).count() == 0, (shift, date)
+
+
+def test_only_whole_json_objects_decode(spark):
+    from shiftboard.operators.decode import decode_messages
+
+    # Deliberately broken payloads, made up for this test, and one good one with a nested field.
+    good = '{"machine":1,"failure":2,"posx":3,"posy":4,"timestamp":1772409600}'
+    broken = [good + " xyz", good + "}", good + good, good.replace('"', "'"), good.replace("3", "NaN")]
+    nested = good[:-1] + ',"extra":{"a":1}}'
+    rows = [(i, text.encode()) for i, text in enumerate([*broken, good, nested])]
+    decoded = decode_messages(spark.createDataFrame(rows, "msg_offset long, value binary")).orderBy("msg_offset").collect()
+    assert [r.failure for r in decoded] == [None] * len(broken) + [2, 2]
+
+
+def test_numbers_at_the_edges(spark):
+    from pyspark.sql import functions as F
+
+    from shiftboard.functions.coerce import is_clean_int
+    from shiftboard.operators.statistics import parse_shift_param
+
+    assert parse_shift_param("9223372036854775808") is None
+    assert parse_shift_param("2") == 2
+    texts = spark.createDataFrame([("12",), ("12\n",)], "t string")
+    assert [r.ok for r in texts.select(is_clean_int(F.col("t")).alias("ok")).collect()] == [True, False]

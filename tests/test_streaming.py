@@ -45,17 +45,17 @@ def write_segments(spark, folder, batches):
 def test_late_reports_leave_windows_but_not_shift_totals(spark, scratch):
     log = os.path.join(scratch, "log")
     write_segments(spark, log, BATCHES)
-    decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset",))
+    decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset", "broker_ts"))
     root = os.path.join(scratch, "job")
     windows = jobs.start_window_count_table(jobs.window_counts(decoded), f"{root}/windows", f"{root}/ck1", ONCE)
     totals = jobs.start_statistics_upsert(jobs.shift_totals(decoded), f"{root}/stats", f"{root}/ck2", ONCE)
     jobs.await_all(spark, [windows, totals])
     counts = {
         (r.failure, r.window_start.strftime("%H:%M")): r.cnt
-        for r in store.read_or_empty(spark, f"{root}/windows", jobs.WINDOW_COUNTS).collect()
+        for r in jobs.read_window_counts(spark, f"{root}/windows").collect()
     }
     assert all(counts[(1, f"08:{m}")] == 2 for m in range(16, 21))
-    assert {k: v for k, v in counts.items() if k[0] == 4} == {(4, "08:11"): 1, (4, "08:12"): 1}
+    assert {k: v for k, v in counts.items() if k[0] == 4} == {(4, f"08:{m:02}"): 1 for m in range(8, 13)}
     assert not any(k[0] == 3 for k in counts)
     stats = {r.id_failure: r.fail_count for r in store.read_statistics(spark, f"{root}/stats").collect()}
     assert stats == {1: 4, 2: 2, 3: 1, 4: 1}
@@ -116,7 +116,7 @@ def test_plant_zone_totals_follow_local_shifts(spark, scratch):
     log = os.path.join(scratch, "log")
     write_segments(spark, log, [rows])
     root = os.path.join(scratch, "job")
-    decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset",))
+    decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset", "broker_ts"))
     query = jobs.start_statistics_upsert(jobs.shift_totals(decoded, zone="Europe/Berlin"), f"{root}/stats", f"{root}/ck", ONCE)
     jobs.await_all(spark, [query])
     got = {(r.stat_date.isoformat(), r.shift): r.fail_count for r in store.read_statistics(spark, f"{root}/stats").collect()}
@@ -156,7 +156,7 @@ def test_report_job_runs_continuously_until_stopped(spark, scratch):
 def test_console_prints_changed_window_counts(spark, scratch, capsys):
     log = os.path.join(scratch, "log")
     write_segments(spark, log, BATCHES[:2])
-    decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset",))
+    decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset", "broker_ts"))
     query = jobs.start_console(jobs.window_counts(decoded), os.path.join(scratch, "ck"), ONCE)
     jobs.await_all(spark, [query])
     printed = capsys.readouterr().out
@@ -169,7 +169,7 @@ def test_one_failing_query_stops_the_job(spark, scratch):
 
     log = os.path.join(scratch, "log")
     write_segments(spark, log, BATCHES)
-    decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset",))
+    decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset", "broker_ts"))
 
     def broken_sink(batch, batch_id):
         raise RuntimeError("sink unavailable")
@@ -196,3 +196,43 @@ def test_command_line_runs_the_stream_job_once(spark, scratch):
     assert jobs.read_archive(spark, paths.archive).count() == 8
     stats = {r.id_failure: r.fail_count for r in store.read_statistics(spark, paths.statistics).collect()}
     assert stats == {1: 4, 2: 2, 3: 1, 4: 1}
+
+
+def test_a_fast_clock_does_not_end_the_windows_of_others(spark, scratch):
+    log = os.path.join(scratch, "log")
+    fast = [report(10, 5, "23:00:00", "08:03:00")]
+    write_segments(spark, log, [BATCHES[0], fast, [report(11, 1, "08:03:30", "08:03:31")]])
+    decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset", "broker_ts"))
+    query = jobs.start_window_count_table(jobs.window_counts(decoded), f"{scratch}/windows", f"{scratch}/ck", ONCE)
+    jobs.await_all(spark, [query])
+    counts = {(r.failure, r.window_start.strftime("%H:%M")): r.cnt for r in jobs.read_window_counts(spark, f"{scratch}/windows").collect()}
+    assert counts[(1, "08:00")] == 3 and counts[(5, "23:00")] == 1
+
+
+def test_no_record_is_lost_to_equal_offsets_or_a_lagging_partition(spark, scratch):
+    log = os.path.join(scratch, "log")
+    first = report(0, 1, "08:30:00", "08:30:01")
+    other = (0, 1, *first[2:])
+    write_segments(spark, log, [[first, other], [(1, 1, *report(1, 1, "08:00:00", "08:00:01")[2:])], [first]])
+    paths = jobs.JobPaths(os.path.join(scratch, "job"))
+    jobs.run_report_job(spark, segment_stream(spark, log), paths, ONCE, outputs=("archive",))
+    kept = sorted((r.msg_partition, r.msg_offset) for r in spark.read.parquet(paths.messages).collect())
+    assert kept == [(0, 0), (1, 0), (1, 1)]
+    assert jobs.read_archive(spark, paths.archive).count() == 3
+
+
+def test_restart_on_an_idle_log_counts_what_was_committed(spark, scratch):
+    log = os.path.join(scratch, "log")
+    write_segments(spark, log, BATCHES)
+    paths = jobs.JobPaths(os.path.join(scratch, "job"))
+    jobs.start_distinct_hop(spark, segment_stream(spark, log), paths, ONCE)
+    queries = jobs.start_report_job(
+        spark, segment_stream(spark, log), paths, jobs.Trigger(interval="1 second"), outputs=("statistics",)
+    )
+    try:
+        queries[1].processAllAvailable()
+        stats = {r.id_failure: r.fail_count for r in store.read_statistics(spark, paths.statistics).collect()}
+        assert stats == {1: 4, 2: 2, 3: 1, 4: 1}
+    finally:
+        for q in queries:
+            q.stop()
