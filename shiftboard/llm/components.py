@@ -1,11 +1,28 @@
-"""Connected components of a table of links."""
+"""Connected components of a table of links, and the roots of a table of trees."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftboard.llm.common import saved
+from shiftboard.llm.common import saved, small_enough
+
+
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """``id`` and ``root`` of every ``a`` in ``parents``, where each ``a`` has one row, with a smaller ``b``.
+
+    Every step replaces each parent by the parent's own, which halves the depth.
+    """
+    above = saved(parents.select(F.col("a").alias("id"), F.col("b").alias("root")), "tree-roots")
+    while True:
+        steps = above.select(F.col("id").alias("root"), F.col("root").alias("next"))
+        moved = saved(
+            above.join(small_enough(steps), "root", "left").select("id", F.coalesce("next", "root").alias("root"), "next"),
+            "tree-roots",
+        )
+        above = moved.select("id", "root")
+        if moved.where("next IS NOT NULL").isEmpty():
+            return above
 
 
 def components(links: DataFrame) -> DataFrame:

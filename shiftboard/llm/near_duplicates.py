@@ -10,10 +10,12 @@ sets' Jaccard similarity is at least 0.75, and linked documents form groups.
    parity bitmaps of a min-wise sample, whose differing bits estimate high similarities
    closely. Its best candidate is confirmed on the full sets. Large groups of copies
    come together here with one link per document.
-4. Buckets whose members are still in different groups get the remaining comparisons
-   between groups, again filtered by the sketches and confirmed on the full sets.
+4. Documents whose buckets still hold different groups are bucketed anew, by the rarest
+   quarter of their shingles: two similar sets always share one of those, while documents
+   that only share a common passage do not meet. Comparisons between groups are again
+   filtered by the sketches and confirmed on the full sets.
 
-No step lists all pairs of a group, and no candidate is capped.
+No candidate is capped.
 
 A text without words (null, empty) has an empty set and is linked with nothing. Rows
 without a doc_id cannot be named as members: they are left out of the groups and kept.
@@ -31,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftboard.llm.common import documents, saved, small_enough
-from shiftboard.llm.components import components
+from shiftboard.llm.components import components, tree_roots
 from shiftboard.llm.words import mixed, shingle_hashes, word_hashes
 
 SIMILAR = 75  # per cent
@@ -39,6 +41,8 @@ BANDS, ROWS = 32, 4
 PARITY_BITS = 1024
 #: Sets with more shingles than this are sampled by their hashes for the odd sketch.
 SAMPLE = 1024
+#: Shingles are counted in 2**SLOT_BITS slots to tell rare from common ones.
+SLOT_BITS = 20
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32) | np.uint32(1)
@@ -153,44 +157,118 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("score", -F.col("lead"))).alias("best"))
         .select(F.col("doc_id").alias("a"), (-F.col("best")["col2"]).alias("b"))
     )
-    links = saved(confirmed(best, texts), "near-links")
-    links = saved(links.unionAll(confirmed(between_groups(members, components(links), sketches), texts)), "near-links")
-
-    groups = components(links).withColumnRenamed("id", "doc_id")
-    grouped = classes.join(groups, "doc_id", "left").select(
-        "n_shingles", "set_sum", "set_mix", F.coalesce("component", "doc_id").alias("component")
+    roots = tree_roots(confirmed(best, texts))
+    placed = saved(
+        members.join(small_enough(roots).withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+            "bucket", "doc_id", F.coalesce("root", "doc_id").alias("component")
+        ),
+        "placed",
+    )
+    open_ids = open_buckets(placed).select("doc_id", "component").distinct()
+    unsettled = saved(texts.join(open_ids, "doc_id"), "unsettled-texts")
+    links = confirmed(between_groups(rarest_shingles(unsettled), sketches), texts)
+    for end in ("a", "b"):
+        root = roots.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}"))
+        links = links.join(root, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+    merged = components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+
+    groups = (
+        classes.select("doc_id")
+        .join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        .select("doc_id", F.coalesce("root", "doc_id").alias("id"))
+        .join(merged, "id", "left")
+        .select("doc_id", F.coalesce("component", "id").alias("component"))
     )
+    grouped = classes.join(groups, "doc_id").select("n_shingles", "set_sum", "set_mix", "component")
     return signed.join(grouped, ["n_shingles", "set_sum", "set_mix"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
-def between_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Candidate pairs ``a``, ``b`` of one bucket that are not yet in one group.
-
-    The members outside a bucket's commonest group are compared with all others, so a
-    bucket that has come together costs nothing.
-    """
-    placed = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
+def open_buckets(placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` (bucket, doc_id, component) in buckets with several groups, and the commonest group (``main``)."""
     split = (
         placed.groupBy("bucket")
         .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.mode("component", True).alias("main"))
         .where("least <> most")
         .select("bucket", "main")
     )
-    open_members = saved(placed.join(split, "bucket").join(sketches, "doc_id"), "open-buckets")
+    return placed.join(split, "bucket")
+
+
+def slot_counts(texts: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle of each slot. The table has 2**SLOT_BITS numbers for any input."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(total, slots(shingle_set(text)), 1)
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": found, "n": total[found]})
+
+    found = texts.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def rarest_shingles(texts: DataFrame) -> DataFrame:
+    """``bucket``, doc_id and component: one row for each shingle that a similar set may share first.
+
+    In one order of all shingles, rare ones first, two sets that share three quarters of
+    their union also share a shingle among the first quarter of each. ``size`` is the
+    number of shingles of the set, ``rest`` of those from this one on.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(slot_counts(texts))
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, component, text in zip(batch["doc_id"], batch["component"], batch["text"]):
+                shingles = shingle_set(text)
+                order = np.lexsort((shingles, shared.value[slots(shingles)]))
+                first = shingles[order[: len(shingles) - -(-SIMILAR * len(shingles) // 100) + 1]]
+                rest = len(shingles) - np.arange(len(first))
+                yield pd.DataFrame(
+                    {"bucket": first.view(np.int64), "doc_id": doc_id, "component": component, "size": len(shingles), "rest": rest}
+                )
+
+    return texts.select("doc_id", "component", "text").mapInPandas(
+        pick, "bucket long, doc_id long, component long, size int, rest int"
+    )
+
+
+def between_groups(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Candidate pairs ``a``, ``b`` of one bucket that are not yet in one group.
+
+    ``placed`` holds the rows of ``rarest_shingles``. The members outside a bucket's
+    commonest group are compared with all others, so a bucket that has come together costs
+    nothing. Two sets cannot share more than the smaller ``rest`` at their first common
+    shingle; pairs for which that is too little are left out.
+    """
+    open_members = saved(open_buckets(saved(placed, "rare-buckets")), "open-buckets")
     outside = open_members.where("component <> main").select(
-        "bucket", F.col("doc_id").alias("a"), F.col("component").alias("group_a"), F.col("sketch").alias("sketch_a")
+        "bucket",
+        F.col("doc_id").alias("a"),
+        F.col("component").alias("group_a"),
+        F.col("size").alias("size_a"),
+        F.col("rest").alias("rest_a"),
     )
-    return (
+    enough = (100 + SIMILAR) * F.least("rest", "rest_a") >= SIMILAR * (F.col("size") + F.col("size_a"))
+    pairs = (
         outside.join(open_members, "bucket")
         .where("group_a <> component AND (component = main OR a < doc_id)")
-        .where(similarity("sketch_a", "sketch") >= SIMILAR / 100)
+        .where(enough)
         .select("a", F.col("doc_id").alias("b"))
         .distinct()
     )
+    one = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"))
+    two = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b"))
+    return pairs.join(one, "a").join(two, "b").where(similarity("sketch_a", "sketch_b") >= SIMILAR / 100).select("a", "b")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
