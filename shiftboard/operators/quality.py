@@ -38,7 +38,7 @@ def quarantine_reasons(decoded: DataFrame) -> DataFrame:
     """Each message with the first reason it cannot become a complete, timely report, or null.
 
     ``decoded`` carries msg_offset, broker_ts and value next to the decoded fields
-    and the ``_object`` flag of ``decode_reports(..., object_flag=True)``.
+    and the ``_object`` flag of ``decode_messages(..., object_flag=True)``.
     """
     empty = F.col("value").isNull() | (F.length("value") == 0)
     ahead = F.unix_micros("event_time") - F.unix_micros("broker_ts") > AHEAD_TOLERANCE_SECONDS * 1_000_000
@@ -55,48 +55,13 @@ def quarantine_reasons(decoded: DataFrame) -> DataFrame:
 
 
 def malformed_message_quarantine(audited: DataFrame) -> DataFrame:
-    """Messages with a reason, their value copied byte for byte."""
-    return audited.where(F.col("reason").isNotNull()).select("msg_offset", "broker_ts", "value", "reason")
+    """Messages with a reason, once each, their value copied byte for byte."""
+    return audited.where(F.col("reason").isNotNull()).select("msg_offset", "broker_ts", "value", "reason").distinct()
 
 
 def passed_messages(audited: DataFrame) -> DataFrame:
-    """Messages without a reason, unchanged."""
-    return audited.where(F.col("reason").isNull()).select("msg_offset", "msg_partition", "broker_ts", "value")
-
-
-AUDIT_COLUMNS = ["msg_offset", "msg_partition", "broker_ts", "value", "reason"]
-
-
-def write_message_audit(audited: DataFrame, path: str) -> None:
-    """Write every message once into ``path``, partitioned by status (quarantined or passed).
-
-    One pass over the log serves both outputs; each status folder is a table of
-    its own for its readers. Rows are spread over the write tasks by offset.
-    """
-    status = F.when(F.col("reason").isNull(), "passed").otherwise("quarantined")
-    (
-        audited.select(*AUDIT_COLUMNS, status.alias("status"))
-        .repartition("status", F.pmod(F.xxhash64("msg_offset"), F.lit(16)))
-        .write.mode("errorifexists")
-        .partitionBy("status")
-        .parquet(path)
-    )
-
-
-def read_quarantine(spark, path: str) -> DataFrame:
-    """Quarantined messages of a message audit table, with their reasons."""
-    return (
-        spark.read.parquet(path)
-        .where(F.col("status") == "quarantined")
-        .select("msg_offset", "broker_ts", "value", "reason")
-    )
-
-
-def read_passed(spark, path: str) -> DataFrame:
-    """Messages of a message audit table that passed every check, unchanged."""
-    return spark.read.parquet(path).where(F.col("status") == "passed").select(
-        "msg_offset", "msg_partition", "broker_ts", "value"
-    )
+    """Messages without a reason, once each and unchanged."""
+    return audited.where(F.col("reason").isNull()).select("msg_offset", "msg_partition", "broker_ts", "value").distinct()
 
 
 MALFORMED_MESSAGE_QUARANTINE_SQL = WITH_REPORTS + """,

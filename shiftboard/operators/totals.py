@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftboard.functions.shifts import hour_of_day
@@ -35,9 +35,9 @@ FROM valid_reports GROUP BY failure, stat_date, shift
 """
 
 
-def shift_breakdown(totals: DataFrame, shift: int, date: dt.date | str) -> DataFrame:
-    """Rows of ``totals`` for one shift of one date."""
-    return totals.where((F.col("shift") == F.lit(shift)) & (F.col("stat_date") == F.lit(date).cast("date")))
+def in_shift(shift: int, date: dt.date | str) -> Column:
+    """Condition on reports or totals: they belong to one shift of one date."""
+    return (F.col("shift") == F.lit(shift)) & (F.col("stat_date") == F.lit(date).cast("date"))
 
 
 SHIFT_BREAKDOWN_ENTRY_SQL = WITH_REPORTS + """

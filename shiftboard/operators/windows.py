@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftboard.operators.common import counted
 from shiftboard.operators.totals import WITH_REPORTS
 
 WINDOW_DURATION = "5 minutes"
@@ -42,8 +43,14 @@ def flatten_window_counts(counts: DataFrame) -> DataFrame:
 
 
 def sliding_failure_counts(valid: DataFrame, size: str = WINDOW_DURATION, slide: str = SLIDE_DURATION) -> DataFrame:
-    """Report count per sliding window, date, shift and failure."""
-    return flatten_window_counts(windowed(valid, size, slide).agg(F.count(F.lit(1)).alias("cnt")))
+    """Report count per sliding window, date, shift and failure; ``size`` and ``slide`` are whole minutes.
+
+    Reports are counted per minute first, so that only the counts are repeated for each window.
+    """
+    minutes = counted(
+        valid.withColumn("event_time", F.date_trunc("minute", "event_time")), "event_time", "stat_date", "shift", "failure"
+    )
+    return flatten_window_counts(windowed(minutes, size, slide).agg(F.sum("reports").alias("cnt")))
 
 
 SLIDING_FAILURE_COUNTS_SQL = WITH_REPORTS + """,

@@ -13,24 +13,22 @@ from shiftboard.sources import tables
 
 
 def audited_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct message with its decoded fields and first quarantine reason."""
-    decoded = decode_ops.decode_reports(
+    """Every message, copies included, with its decoded fields and first quarantine reason."""
+    decoded = decode_ops.decode_messages(
         tables.messages(spark, folder), ("msg_offset", "msg_partition", "broker_ts", "value"), object_flag=True
     )
     return ops.quarantine_reasons(decoded)
 
 
 def malformed_message_quarantine(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Split the log into quarantined messages (with their first reason) and passed ones.
+    """Write the messages that cannot become reports, with their first reason, to a table of their own.
 
-    Every distinct message is written once, in one pass, to a table partitioned
-    by ``status``: ``<path>/status=quarantined`` holds msg_offset, broker_ts,
-    value and reason; ``<path>/status=passed`` holds the other messages
-    unchanged. Returns the quarantine read back.
+    Only these are shuffled and written; ``operators.quality.passed_messages`` gives the others.
     """
-    path = path or work_dir(spark, "message-audit")
-    ops.write_message_audit(audited_messages(spark, folder), path)
-    return ops.read_quarantine(spark, path)
+    path = path or work_dir(spark, "quarantine")
+    found = ops.malformed_message_quarantine(audited_messages(spark, folder))
+    found.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def unknown_reference_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +38,7 @@ def unknown_reference_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_payload_report(spark: SparkSession, folder: str) -> DataFrame:
-    once = decode_ops.one_per_offset(tables.messages(spark, folder).select("msg_offset", "broker_ts", "value"))
+    once = tables.messages(spark, folder).select("msg_offset", "broker_ts", "value").distinct()
     return ops.duplicate_payload_report(once)
 
 

@@ -1,12 +1,13 @@
 """Batch jobs over the message table: shift totals and their breakdowns.
 
 Each job takes the session and the folder holding the tables, and returns the
-result as a DataFrame; nothing is computed until the caller acts on it.
+result as a DataFrame. Breakdowns that read their counts several times compute those at once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftboard.operators import decode as decode_ops
 from shiftboard.operators import totals as ops
@@ -33,14 +34,15 @@ def shift_failure_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def shift_breakdown_entry(spark: SparkSession, folder: str, shift: int = ENTRY_SHIFT, date: str = ENTRY_DATE) -> DataFrame:
     """How many of each failure type occurred in one shift of one date."""
-    return ops.shift_breakdown(shift_failure_totals(spark, folder), shift, date)
+    return ops.shift_failure_totals(tables.valid_message_reports(spark, folder, only=ops.in_shift(shift, date)))
 
 
 def machine_shift_breakdown(
     spark: SparkSession, folder: str, machine: int | None = None, start: str = BREAKDOWN_START, end: str = BREAKDOWN_END
 ) -> DataFrame:
     """Per date, shift and failure counts of one machine; by default the machine with the most reports."""
-    counts = ops.machine_shift_counts(tables.valid_message_reports(spark, folder))
+    only = F.col("machine") == machine if machine is not None else None
+    counts = ops.machine_shift_counts(tables.valid_message_reports(spark, folder, only=only))
     target = machine if machine is not None else ops.busiest_machine(counts)
     return ops.machine_shift_breakdown(counts, target, start, end)
 

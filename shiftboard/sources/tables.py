@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from shiftboard.operators.decode import decode_reports
+from shiftboard.operators.decode import decode_messages, decode_reports, one_per_offset
 from shiftboard.operators.reports import valid_reports
 
 
@@ -62,7 +62,18 @@ def decoded_messages(spark: SparkSession, folder: str, keep: tuple[str, ...] = (
 
 
 def valid_message_reports(
-    spark: SparkSession, folder: str, keep: tuple[str, ...] = ("msg_offset",), zone: str = "UTC"
+    spark: SparkSession,
+    folder: str,
+    keep: tuple[str, ...] = ("msg_offset",),
+    zone: str = "UTC",
+    only: Column | None = None,
 ) -> DataFrame:
-    """Valid reports of the message table with production date and shift."""
-    return valid_reports(decoded_messages(spark, folder, keep), zone)
+    """Valid reports of the message table with production date and shift, one per offset.
+
+    ``only`` is a further condition on the reports. Copies of an offset are identical, so
+    both filters run before the shuffle that leaves one of them.
+    """
+    wanted = valid_reports(decode_messages(messages(spark, folder), keep), zone)
+    if only is not None:
+        wanted = wanted.where(only)
+    return valid_reports(one_per_offset(wanted.drop("stat_date", "shift")), zone)

@@ -113,16 +113,45 @@ def test_report_table_prunes_to_a_date_range(spark, scratch):
 
 
 def test_quarantine_and_passed_messages_split_the_log(spark, scratch):
-    from shiftboard.operators.quality import read_passed
+    from shiftboard.operators.quality import passed_messages
     from shiftboard.plans import quality
 
     folder = support.data_dir("odd")
-    path = f"{scratch}/audit"
-    quarantined = quality.malformed_message_quarantine(spark, folder, path)
-    passed = read_passed(spark, path)
+    quarantined = quality.malformed_message_quarantine(spark, folder, f"{scratch}/quarantine")
+    passed = passed_messages(quality.audited_messages(spark, folder))
     distinct = tables.messages(spark, folder).select("msg_offset").distinct().count()
     assert quarantined.count() + passed.count() == distinct
     assert quarantined.join(passed, "msg_offset").count() == 0
     raw = tables.messages(spark, folder).dropDuplicates(["msg_offset"])
     same = passed.join(raw, ["msg_offset", "msg_partition", "broker_ts", "value"])
     assert same.count() == passed.count()
+
+
+def test_one_shift_is_filtered_before_the_shuffle(spark):
+    from shiftboard.plans import totals
+
+    plan = totals.shift_breakdown_entry(spark, support.data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.rindex("Aggregate [msg_offset") :]
+    assert "2026-03-10" in below
+
+
+def test_alike_rows_of_one_date_are_written_by_several_tasks(spark, scratch):
+    from pathlib import Path
+
+    from shiftboard.sinks.store import spread_by_date
+
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.files.maxRecordsPerFile": "0",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = spark.range(0, 400_000, 1, 8).select(F.lit(None).cast("date").alias("day"), F.lit(None).cast("long").alias("n"))
+        spread_by_date(rows, "day").write.partitionBy("day").parquet(f"{scratch}/alike")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(list(Path(f"{scratch}/alike").glob("day=*/*.parquet"))) > 1
