@@ -136,7 +136,7 @@ def fit(docs: DataFrame, labels: DataFrame, fairness: float = 1.0, ridge: float
         return Model(buckets, weights, float(np.log(share / (1 - share))))
     mean, square = np.zeros(len(buckets) + 1), np.zeros(len(buckets) + 1)
     for step in range(1, steps + 1):
-        error = (1 / (1 + np.exp(-(have @ weights + bias))) - toxic) * each
+        error = ((1 / (1 + np.exp(-(have @ weights + bias))) - toxic) * each).astype(np.float32)
         slope = have.T @ error + ridge * weights
         if len(changed):
             slope += fairness * 2 * change.T @ (change @ weights) / len(changed)
