@@ -48,6 +48,14 @@ def stored_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "shift_statistics")
 
 
+def inspected_boards(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "inspected_boards")
+
+
+def statistics_writes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "statistics_writes")
+
+
 def report_requests(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "report_requests"))
 

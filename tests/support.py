@@ -15,6 +15,8 @@ TABLES = [
     "machines",
     "failure_types",
     "shift_statistics",
+    "inspected_boards",
+    "statistics_writes",
 ]
 
 
