@@ -44,8 +44,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the tokens of all remaining documents into training sequences."""
-    return packed(docs, os.environ["TOKENIZER_DIR"])
+    """Pack the tokens of all remaining documents into training sequences, token ids included."""
+    return packed(docs, os.environ["TOKENIZER_DIR"], with_ids=True)
 
 
 STAGES = [
