@@ -4,9 +4,10 @@ A HyperLogLog sketch of the sites of each line is built map-side and merged by
 aggregation, so that a line on a million pages costs no more than a rare one. Lines whose
 estimate is too near the threshold to decide get an exact count of distinct sites.
 
-A document keeps its other lines in order. If most of its words are in such lines, it is
-a copy of a whole page rather than a page with boilerplate, and stays as it is for
-document deduplication. Null and empty texts have no lines and stay as they are; a null
+A document keeps its other lines in order. Lines of a page that was copied whole to many
+sites are no boilerplate: such a copy stays as it is for document deduplication. It is told
+from a short page with a long footer by its set of shared lines, which makes up most of the
+text on many sites, and on most pages that have it. Null and empty texts have no lines and stay as they are; a null
 source is a site of its own. Rows with one doc_id share the lines to remove, so repeated
 rows are cleaned alike. Lines are compared without white space at their ends.
 """
@@ -55,27 +56,54 @@ def boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return wide.where(F.col("sites") > min_sites + margin).select("line").unionAll(counted.select("line"))
 
 
+def copied_pages(hits: DataFrame, min_sites: int) -> DataFrame:
+    """``page`` of the sets of shared lines that are whole pages, copied to at least ``min_sites`` sources."""
+    return (
+        hits.groupBy("page", "site")
+        .agg(F.count_if("mostly").alias("copies"), F.count("*").alias("n"))
+        .groupBy("page")
+        .agg(F.count_if(F.col("copies") > 0).alias("sites"), F.sum("copies").alias("copies"), F.sum("n").alias("n"))
+        .where((F.col("sites") >= min_sites) & (2 * F.col("copies") > F.col("n")))
+        .select("page")
+    )
+
+
 def cleaned(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``doc`` (the input row as a struct), ``text`` without boilerplate, ``n_lines`` and ``n_removed``."""
     common = saved(boilerplate(docs, min_sites), "boilerplate")
-    hits = (
-        docs.select("doc_id", F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
+    sized = F.transform(F.split("text", "\n", -1), lambda line: F.struct(line_hash(line).alias("line"), F.length(line).alias("size")))
+    hits = saved(
+        docs.select("doc_id", "source", F.length("text").alias("length"), F.explode(F.array_distinct(sized)).alias("part"))
+        .select("doc_id", "source", "length", "part.*")
         .join(small_enough(common), "line", "left_semi")
         .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("common"))
-        .withColumnRenamed("doc_id", "hit_id")
+        .agg(
+            F.collect_set(F.struct("line", "size")).alias("parts"),
+            F.max("length").alias("length"),
+            F.coalesce(F.min("source"), F.lit("")).alias("site"),
+        )
+        .select(
+            F.col("doc_id").alias("hit_id"),
+            F.array_sort(F.array_distinct("parts.line")).alias("common"),
+            "site",
+            (2 * F.aggregate("parts.size", F.lit(0), lambda total, size: total + size) > F.col("length")).alias("mostly"),
+        )
+        .withColumn("page", F.xxhash64("common")),
+        "documents-with-boilerplate",
     )
+    pages = saved(copied_pages(hits, min_sites), "copied-pages")
+    hits = hits.join(small_enough(pages).withColumn("copied", F.lit(True)), "page", "left").select("hit_id", "common", "copied")
     rows = docs.select(F.struct("*").alias("doc")).join(hits, F.col("doc.doc_id").eqNullSafe(F.col("hit_id")), "left")
     lines = F.split("doc.text", "\n", -1)
     rest = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("common", line_hash(line)), F.lit(False)))
-    rows = rows.select("doc", lines.alias("lines"), F.when(F.col("common").isNotNull(), rest).alias("rest"))
+    rows = rows.select("doc", "copied", lines.alias("lines"), F.when(F.col("common").isNotNull(), rest).alias("rest"))
     text = F.array_join("rest", "\n")
-    own = 2 * F.length(text) >= F.length("doc.text")
+    own = F.col("copied").isNull() | (2 * F.length(text) >= F.length("doc.text"))
     return rows.select(
         "doc",
-        F.when(own, text).otherwise(F.col("doc.text")).alias("text"),
+        F.when(own & F.col("rest").isNotNull(), text).otherwise(F.col("doc.text")).alias("text"),
         F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.when(own, F.size("lines") - F.size("rest")).otherwise(0).cast("long").alias("n_removed"),
+        F.when(own & F.col("rest").isNotNull(), F.size("lines") - F.size("rest")).otherwise(0).cast("long").alias("n_removed"),
     )
 
 
