@@ -13,9 +13,9 @@ size indexed, while documents are read at every few words only, so that each cop
 item holds at least one window that is read.
 
 Documents never leave their task. The items are a stated query set; they go to the
-tasks in blocks of bounded size. Null or empty texts hold no items, and items with fewer
-than ``SHORTEST`` words are too short to tell a leak from a common phrase: they are never
-found. Repeated rows give repeated results, and other columns are not read.
+tasks in blocks of bounded size. Items with fewer than ``SHORTEST`` words are too short to
+tell an edited copy from a common phrase: only exact copies of their words are found, by a
+hash of the whole item read at every word. Null or empty texts hold no items. Repeated rows give repeated results, and other columns are not read.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftboard.llm.common import documents, saved, small_enough
-from shiftboard.llm.words import mixed, word_hashes, word_positions
+from shiftboard.llm.words import mixed, shingle_hashes, word_hashes, word_positions
 from shiftboard.sources.tables import read_table
 
 #: Words per window, and the distance between two windows read in a document.
@@ -114,6 +114,30 @@ class ItemIndex:
         return found
 
 
+class ShortItems:
+    """Hashes of all words of the items with fewer than ``SHORTEST``, by number of words."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.numbers: dict[int, dict[int, list[int]]] = {}
+        for number, (_, text) in enumerate(items):
+            words = word_hashes(text)
+            if 0 < len(words) < SHORTEST:
+                whole = int(shingle_hashes(words, len(words))[0])
+                self.numbers.setdefault(len(words), {}).setdefault(whole, []).append(number)
+        self.hashes = {size: np.array(list(known), dtype=np.uint64) for size, known in self.numbers.items()}
+
+    def found(self, words: np.ndarray) -> dict[int, int]:
+        """Number of each item in a text of these ``words``, and the word at which it first starts."""
+        first: dict[int, int] = {}
+        for size, known in self.hashes.items():
+            if len(words) >= size:
+                runs = shingle_hashes(words, size)
+                for at in np.flatnonzero(np.isin(runs, known)):
+                    for number in self.numbers[size][int(runs[at])]:
+                        first.setdefault(number, int(at))
+        return first
+
+
 def fewest_edits(item: bytes, text: bytes) -> int:
     """Edit distance between ``item`` and the part of ``text`` nearest to it.
 
@@ -165,6 +189,7 @@ def block_leaks(docs: DataFrame, items: list[tuple[int, str]], max_edits: float)
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         items = shared.value
         indexes = {size: ItemIndex(items, size) for size, _ in SIZES}
+        short = ShortItems(items)
         plain = [plain_words(text) for _, text in items]
 
         def confirmed(texts: list[tuple[int, str]], words: list[np.ndarray]) -> Iterator[tuple]:
@@ -196,6 +221,7 @@ def block_leaks(docs: DataFrame, items: list[tuple[int, str]], max_edits: float)
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 texts.append((doc_id, text))
                 words.append(word_hashes(text))
+                rows.extend((doc_id, items[number][0], 0, at) for number, at in short.found(words[-1]).items())
                 size += len(words[-1])
                 if size >= BATCH_WORDS:
                     rows.extend(confirmed(texts, words))
