@@ -41,6 +41,8 @@ BANDS, ROWS = 32, 4
 PARITY_BITS = 1024
 #: Sets with more shingles than this are sampled by their hashes for the odd sketch.
 SAMPLE = 1024
+#: Over six standard errors of a similarity of 0.75 that is estimated from some 500 sampled shingles.
+SAMPLED_MARGIN = 0.11
 #: Shingles are counted in 2**SLOT_BITS slots to tell rare from common ones.
 SLOT_BITS = 20
 
@@ -104,7 +106,8 @@ def similarity(a: str, b: str) -> Column:
     share = F.least(2 * bits / PARITY_BITS, F.lit(0.999))
     differing = -PARITY_BITS / 2 * F.log(1 - share)
     sizes = one["sampled"] + two["sampled"]
-    margin = 0.04 + 0.06 * F.least(one["sampled"], two["sampled"]) / SAMPLE
+    whole = 0.04 + 0.06 * F.least(one["sampled"], two["sampled"]) / SAMPLE
+    margin = F.when(one["level"] == 0, whole).otherwise(SAMPLED_MARGIN)
     return F.when(one["level"] != two["level"], 1.0).otherwise((sizes - differing) / (sizes + differing) + margin)
 
 
