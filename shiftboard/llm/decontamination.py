@@ -238,7 +238,8 @@ def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     text_key = F.xxhash64("text")
     leaked = leaks(docs.select(text_key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("leaked")).distinct()
     leaked = saved(leaked, "leaked-texts")
-    return docs.join(small_enough(leaked), text_key == F.col("leaked"), "left_anti")
+    rows = docs.select(F.struct("*").alias("doc"))
+    return rows.join(small_enough(leaked), F.xxhash64("doc.text") == F.col("leaked"), "left_anti").select("doc.*")
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

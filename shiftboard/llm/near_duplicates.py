@@ -190,10 +190,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def open_buckets(placed: DataFrame) -> DataFrame:
     """The rows of ``placed`` (bucket, doc_id, component) in buckets with several groups, and the commonest group (``main``)."""
+    members = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     split = (
-        placed.groupBy("bucket")
-        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.mode("component", True).alias("main"))
-        .where("least <> most")
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("groups"), F.max_by("component", F.struct("n", -F.col("component"))).alias("main"))
+        .where("groups > 1")
         .select("bucket", "main")
     )
     return placed.join(split, "bucket")

@@ -5,8 +5,9 @@ lengths goes into a cutting-stock program (``cutting_stock``), whose patterns sa
 lengths share a sequence. The n-th piece of a length then takes the n-th place that the
 patterns hold for it, so that only counts and a bounded table of places leave the tasks.
 
-Every row of the input gets its pieces, also repeated ones; a null or empty text is the
-end token alone. Other columns are not read. An empty table gives an empty result.
+Every row of the input gets its pieces, also repeated ones and those without a doc_id; a null or empty
+text is the end token alone, and texts of any length are tokenized whole. Other columns are not read. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shiftboard.llm.common import documents, saved
+from shiftboard.llm.common import documents, saved, small_enough
 from shiftboard.llm.cutting_stock import fill_bins
 from shiftboard.llm.tokens import PLAIN
 
@@ -74,7 +75,7 @@ def pieces(docs: DataFrame, folder: str, length: int = LENGTH, with_ids: bool =
             columns = [field.split()[0] for field in schema.split(", ")]
             yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
-    schema = PIECES + ", ids array<long>" * with_ids
+    schema = PIECES + ", ids array<int>" * with_ids
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, schema)
 
 
@@ -96,30 +97,33 @@ def places(spark: SparkSession, histogram: dict[int, int], capacity: int) -> Dat
 def packed(docs: DataFrame, folder: str, length: int = LENGTH, with_ids: bool = False) -> DataFrame:
     """The pieces of all ``docs`` with their ``sequence_id`` and ``offset`` in it."""
     grain = GRAIN if length % GRAIN == 0 else 1
-    cut = saved(pieces(docs, folder, length, with_ids), "pieces").withColumn(
-        "size", F.ceil(F.col("length") / grain).cast("int")
-    )
-    shards = max(1, cut.count() // SHARD)
-    cut = cut.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
-    counts = saved(cut.groupBy("size", "shard").agg(F.count("*").alias("n")), "piece-counts")
+    numbered = pieces(docs, folder, length, with_ids).withColumn("piece", F.monotonically_increasing_id())
+    cut = saved(numbered, "pieces")
+    narrow = cut.drop("ids").withColumn("size", F.ceil(F.col("length") / grain).cast("int"))
+    shards = max(1, narrow.count() // SHARD)
+    narrow = narrow.withColumn("shard", F.pmod(F.xxhash64("piece"), F.lit(shards)))
+    counts = saved(narrow.groupBy("size", "shard").agg(F.count("*").alias("n")), "piece-counts")
     histogram = {row["size"]: row["n"] for row in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
 
     in_order = Window.partitionBy("size").orderBy("shard")
     before = counts.select("size", "shard", (F.sum("n").over(in_order) - F.col("n")).alias("before"))
-    in_shard = Window.partitionBy("size", "shard").orderBy("doc_id", "start", "ids_crc32")
+    in_shard = Window.partitionBy("size", "shard").orderBy("piece")
     ranked = (
-        cut.withColumn("rank", F.row_number().over(in_shard))
+        narrow.withColumn("rank", F.row_number().over(in_shard))
         .join(before, ["size", "shard"])
         .withColumn("rank", F.col("rank") + F.col("before") - 1)
     )
     at = F.broadcast(places(docs.sparkSession, histogram, length // grain))
     placed = ranked.join(at, (ranked["size"] == at["size"]) & F.col("rank").between(F.col("first"), F.col("last") - 1))
-    in_sequence = Window.partitionBy("sequence_id").orderBy("doc_id", "start", "rank")
-    return (
-        placed.withColumn("sequence_id", F.col("sequence") + F.col("rank") - F.col("first"))
-        .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
-        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids)
+    up_to = Window.partitionBy("sequence_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = placed.withColumn("sequence_id", F.col("sequence") + F.col("rank") - F.col("first")).withColumn(
+        "offset", F.sum("length").over(up_to) - F.col("length")
     )
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    if not with_ids:
+        return placed.select(*columns)
+    placed = small_enough(saved(placed.select("piece", "sequence_id", "offset"), "piece-places"))
+    return cut.join(placed, "piece").select(*columns, "ids")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

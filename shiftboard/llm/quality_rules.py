@@ -5,7 +5,8 @@
 repeat themselves, hold too few words or break a limit are rejected.
 
 Nulls and empty texts have zero words and are rejected; a ratio over zero words is
-zero. Repeated rows are judged alike, and other columns are never looked at.
+zero. Repeated rows are judged alike, texts of any length are read whole, and other columns are never
+looked at. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from shiftboard.llm.common import WHITE, documents
 
 WINDOW = 5
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French and Spanish. For texts in further languages of
+#: Latin script, pass their words to ``judged`` too.
 STOP_WORDS = (
     "the of and to in a is that for it as was with be by on not he his but at are this have from or had an "
     "der die und das den von zu mit sich des auf für ist im dem nicht ein eine als auch es "
@@ -31,33 +33,38 @@ STOP_WORDS = (
 
 STATISTICS = (
     "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words",
+    "word_bytes",
 )
 
 
 class Limit(NamedTuple):
-    """A text of ``from_words`` or more breaks the limit if ``measure`` is below ``least`` or above ``most``."""
+    """A text of ``from_words`` or more breaks the limit if ``measure`` is below ``least`` or above ``most``.
+
+    A limit that is ``latin`` only binds texts in Latin script.
+    """
 
     measure: str
     least: float | None
     most: float | None
     from_words: int = 0
+    latin: bool = False
 
 
 LIMITS = (
     Limit("mean_word_chars", 1.5, 25.0),
     Limit("symbols_per_word", None, 0.1),
-    Limit("stop_word_ratio", 0.02, None, from_words=100),
+    Limit("stop_word_ratio", 0.02, None, from_words=100, latin=True),
     Limit("dup_line_ratio", None, 0.5),
 )
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def text_statistics(docs: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """``doc`` (the input row as a struct) and the statistics of its ``text``.
 
     n_words, word_chars (code points in words), n_symbols (characters of
     ``#*$%&|<>``), n_lines (lines with a word), n_dup_lines (such lines equal to
-    an earlier one), n_stop_words, and n_repeat_words: words inside five-word
-    windows that occur at least twice in the text.
+    an earlier one), n_stop_words, n_repeat_words (words inside five-word
+    windows that occur at least twice in the text) and word_bytes (UTF-8).
     """
     words, windows, ordered, repeats = (F.col(c) for c in ("words", "windows", "ordered", "repeats"))
     lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -79,10 +86,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             "doc",
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+            F.octet_length(F.array_join("words", "")).cast("long").alias("word_bytes"),
             "n_symbols",
             F.size("lines").cast("long").alias("n_lines"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter("words", lambda w: F.lower(w).isin(*stop_words))).cast("long").alias("n_stop_words"),
             F.transform(
                 starts, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WINDOW)])
             ).alias("windows"),
@@ -128,8 +136,11 @@ def measures() -> dict[str, Column]:
 def rule_verdict(limits: Sequence[Limit] = LIMITS) -> Column:
     """True where a row of ``text_statistics`` breaks none of ``limits``."""
     known, verdict = measures(), F.lit(True)
+    other_script = 2 * F.col("word_bytes") >= 3 * F.col("word_chars")
     for limit in limits:
         value, short = known[limit.measure], F.col("n_words") < limit.from_words
+        if limit.latin:
+            short = short | other_script
         if limit.least is not None:
             verdict = verdict & (short | (value >= limit.least))
         if limit.most is not None:
@@ -137,11 +148,11 @@ def rule_verdict(limits: Sequence[Limit] = LIMITS) -> Column:
     return verdict
 
 
-def judged(docs: DataFrame, limits: Sequence[Limit] = LIMITS) -> DataFrame:
+def judged(docs: DataFrame, limits: Sequence[Limit] = LIMITS, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """``text_statistics`` with ``base_failed`` (too short or repeating itself) and ``kept``."""
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
-        text_statistics(docs)
+        text_statistics(docs, stop_words)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & rule_verdict(limits))
     )

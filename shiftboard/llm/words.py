@@ -54,7 +54,8 @@ def word_hashes(text: str) -> np.ndarray:
     data, starts, ends = word_positions(text)
     eights = eight_bytes(data)
     lengths = ends - starts
-    hashes = mixed((eights[starts] & _MASKS[np.minimum(lengths, 8)]) + _ODD)
+    # The length tells a word from the same one with NUL characters after it.
+    hashes = mixed((eights[starts] & _MASKS[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _ODD)
     longer, at = np.flatnonzero(lengths > 8), 8
     while len(longer):
         part = eights[starts[longer] + at] & _MASKS[np.minimum(lengths[longer] - at, 8)]
