@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -47,6 +47,8 @@ AGGREGATE_TRIGGER = "1 minute"
 
 # Archive lines write the event time as yyyy-MM-ddTHH:mm:ss.SSSZ in UTC.
 ARCHIVE_WRITE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+#: Windows that hold a report: window duration over slide.
+WINDOWS_PER_REPORT = 5
 WINDOW_COUNT_KEY = ["window_start", "report_date", "shift", "failure"]
 STORED_COUNTS = T.StructType([*WINDOW_COUNTS.fields, T.StructField("closes", T.TimestampType())])
 
@@ -79,24 +81,59 @@ def decoded_stream(messages: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFr
     return decode_messages(distinct_offsets(messages, delay), ("msg_offset", "broker_ts"))
 
 
+def window_entries(decoded: DataFrame) -> DataFrame:
+    """Every valid report once for each of its windows; ``closes`` says when the entry's count ends.
+
+    That is the window's end, or for reports with a clock ahead of the log the minute they arrived in.
+    """
+    ahead = F.col("event_time") > F.col("broker_ts") + F.expr(f"INTERVAL {CLOCK_LEAD}")
+    arrived = F.when(ahead, F.date_trunc("minute", "broker_ts"))
+    return (
+        valid_reports(decoded)
+        .select(
+            F.window("event_time", WINDOW_DURATION, SLIDE_DURATION).alias("window"),
+            "event_time",
+            F.col("stat_date").alias("report_date"),
+            "shift",
+            "failure",
+            arrived.alias("arrived"),
+        )
+        .withColumn("closes", F.coalesce("arrived", "window.end"))
+    )
+
+
 def window_counts(decoded: DataFrame, watermark: str = WATERMARK_DELAY) -> DataFrame:
     """Running sliding-window counts; ``decoded`` must carry ``broker_ts``.
 
-    A window's state expires once the watermark passes ``closes``: its end, or for
-    reports with a clock ahead of the log the minute they arrived in. Such reports
-    thus have counts of their own, which ``whole_counts`` adds to the others.
+    A window's state expires once the watermark passes ``closes``. Reports of fast clocks have
+    another ``closes`` and so counts of their own, which ``whole_counts`` adds to the others.
     """
-    ahead = F.col("event_time") > F.col("broker_ts") + F.expr(f"INTERVAL {CLOCK_LEAD}")
-    windowed = valid_reports(decoded).select(
-        F.window("event_time", WINDOW_DURATION, SLIDE_DURATION).alias("window"),
-        F.col("stat_date").alias("report_date"),
-        "shift",
-        "failure",
-        F.when(ahead, F.date_trunc("minute", "broker_ts")).alias("arrived"),
+    return counted_entries(window_entries(decoded), watermark)
+
+
+def metered_counts(decoded: DataFrame, watermark: str = WATERMARK_DELAY) -> DataFrame:
+    """``window_counts``, and for each date and shift a row without a window that counts its reports.
+
+    Those rows never expire, so no report is too late for them. As they come from the same query
+    as the window counts, both always stand at the same message.
+    """
+    entries = window_entries(decoded)
+    newest = F.col("window.start") > F.col("event_time") - F.expr(f"INTERVAL {SLIDE_DURATION}")
+    both = F.array(F.col("window"), F.lit(None))
+    entries = entries.select(
+        "report_date", "shift", "failure", "closes",
+        F.explode(F.when(newest, both).otherwise(F.array("window"))).alias("window"),
     )
+    in_window = F.col("window").isNotNull()
+    return counted_entries(
+        entries.withColumns({"closes": F.when(in_window, F.col("closes")), "failure": F.when(in_window, F.col("failure"))}),
+        watermark,
+    )
+
+
+def counted_entries(entries: DataFrame, watermark: str) -> DataFrame:
     counts = (
-        windowed.withColumn("closes", F.coalesce("arrived", "window.end"))
-        .withWatermark("closes", watermark)
+        entries.withWatermark("closes", watermark)
         .groupBy("closes", "window", "report_date", "shift", "failure")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
@@ -166,20 +203,39 @@ def print_rows(batch: DataFrame, batch_id: int) -> None:
         print(" | ".join(map(str, row)))
 
 
+def keep_counts(batch: DataFrame, table: str) -> None:
+    """Replace the counts of the batch in a table of window counts."""
+    store.upsert_keyed(batch.sparkSession, batch, table, STORED_COUNTS, [*WINDOW_COUNT_KEY, "closes"], "report_date")
+
+
+def changed_windows(batch: DataFrame, table: str) -> DataFrame:
+    """The whole count of every window that the batch changes.
+
+    A batch holds only the part that changed: that of correct clocks, or that of reports which came in
+    one minute from fast clocks. The other parts come from ``table``, which takes in the batch first.
+    """
+    keep_counts(batch, table)
+    window = [c for c in WINDOW_COUNTS.fieldNames() if c != "cnt"]
+    dates = store.partition_values(batch, "report_date")
+    stored = store.read_or_empty(batch.sparkSession, table, STORED_COUNTS).where(F.col("report_date").isin(dates))
+    return whole_counts(stored.join(batch.select(*window).distinct(), window, "left_semi"))
+
+
 def start_console(
     counts: DataFrame,
+    table: str,
     checkpoint: str,
     trigger: Trigger = Trigger(),
     changelog: str | None = None,
 ) -> StreamingQuery:
-    """Print the window counts that changed at each trigger, untruncated.
+    """Print the window counts that changed at each trigger, untruncated; ``table`` keeps all counts.
 
     With ``changelog`` the same changed rows are also appended, with their batch
     id, to a Parquet table, so the printed output can be checked afterwards.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = whole_counts(batch)
+        batch = changed_windows(batch, table)
         if not changelog:
             print_rows(batch, batch_id)
             return
@@ -226,15 +282,17 @@ def latest_changed_windows(batch: DataFrame) -> DataFrame:
     )
 
 
-def start_as_built_upsert(counts: DataFrame, store_path: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Window-count upsert: each changed window count overwrites its shift's row.
+def start_as_built_upsert(
+    counts: DataFrame, table: str, store_path: str, checkpoint: str, trigger: Trigger = Trigger()
+) -> StreamingQuery:
+    """Window-count upsert: each changed window count overwrites its shift's row; ``table`` keeps all counts.
 
     The stored value is then the latest window's count, not a shift total; kept
     for stores that are read this way.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_statistics(batch.sparkSession, latest_changed_windows(whole_counts(batch)), store_path)
+        store.upsert_statistics(batch.sparkSession, latest_changed_windows(changed_windows(batch, table)), store_path)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _start(writer, trigger, "statistics_upsert_as_built")
@@ -244,9 +302,7 @@ def start_window_count_table(counts: DataFrame, table: str, checkpoint: str, tri
     """Keep a table of window counts current: each batch's changed counts replace their rows."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_keyed(
-            batch.sparkSession, batch, table, STORED_COUNTS, [*WINDOW_COUNT_KEY, "closes"], "report_date"
-        )
+        keep_counts(batch, table)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _start(writer, trigger, "window_counts")
@@ -257,6 +313,54 @@ def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
     return whole_counts(store.read_or_empty(spark, table, STORED_COUNTS)).select(*WINDOW_COUNTS.fieldNames())
 
 
+METER = "report_date date, shift int, reports long, counted long, dropped long"
+
+
+def start_dropped_meter(counts: DataFrame, table: str, meter: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Keep ``table`` as ``start_window_count_table`` does, and meter what it lacks because it came too late.
+
+    ``counts`` are ``metered_counts``. Each batch writes one partition of ``meter``: for the dates and shifts that it
+    changes, the reports so far and how many of their window entries were ``counted`` and ``dropped`` so
+    far. A batch that is repeated after a restart writes the same partition again.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            keep_counts(batch.where("window_start IS NOT NULL"), table)
+            seen = batch.where("window_start IS NULL").select("report_date", "shift", F.col("cnt").alias("reports"))
+            stored = store.read_or_empty(batch.sparkSession, table, STORED_COUNTS)
+            stored = stored.where(F.col("report_date").isin(store.partition_values(seen, "report_date")))
+            counted = stored.groupBy("report_date", "shift").agg(F.sum("cnt").alias("counted"))
+            rows = seen.join(counted, ["report_date", "shift"], "left").withColumn("counted", F.coalesce("counted", F.lit(0)))
+            store.write_partitions(
+                rows.select("*", (WINDOWS_PER_REPORT * F.col("reports") - F.col("counted")).alias("dropped"))
+                .withColumn("batch_id", F.lit(batch_id).cast("long")),
+                meter,
+                ["batch_id", "report_date", "shift", "reports", "counted", "dropped"],
+                "batch_id",
+            )
+        finally:
+            batch.unpersist()
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return _start(writer, trigger, "dropped_meter")
+
+
+def read_dropped_batches(spark: SparkSession, meter: str) -> DataFrame:
+    """``dropped`` window entries of each batch, date and shift."""
+    before = F.lag("dropped", 1, 0).over(Window.partitionBy("report_date", "shift").orderBy("batch_id"))
+    rows = spark.read.schema(f"{METER}, batch_id long").parquet(meter)
+    return rows.select("batch_id", "report_date", "shift", (F.col("dropped") - before).alias("dropped")).where("dropped > 0")
+
+
+def read_dropped_meter(spark: SparkSession, meter: str) -> DataFrame:
+    """Reports of each date and shift so far, with their window entries counted and dropped."""
+    rows = spark.read.schema(f"{METER}, batch_id long").parquet(meter)
+    latest = F.max_by(F.struct("reports", "counted", "dropped"), "batch_id").alias("latest")
+    return rows.groupBy("report_date", "shift").agg(latest).select("report_date", "shift", "latest.*")
+
+
 def start_distinct_messages(messages: DataFrame, path: str, checkpoint: str, trigger: Trigger = AS_DATA_ARRIVES) -> StreamingQuery:
     """Append each log offset once to a Parquet table of messages, exactly once per checkpoint."""
     writer = (
@@ -325,6 +429,14 @@ class JobPaths:
     def changelog(self) -> str:
         return f"{self.root}/window_changelog"
 
+    @property
+    def meter(self) -> str:
+        return f"{self.root}/dropped_reports"
+
+    def counts_of(self, query: str) -> str:
+        """The table of window counts that ``query`` keeps for itself."""
+        return f"{self.root}/counts/{query}"
+
     def checkpoint(self, query: str) -> str:
         return f"{self.root}/checkpoints/{query}"
 
@@ -386,8 +498,8 @@ def start_report_job(
     """Start the report job's queries on one message stream; returns them.
 
     ``outputs`` picks the second-hop queries: ``archive``, ``console``,
-    ``statistics``, ``as_built`` (the window-count upsert) and
-    ``window_counts`` (a table of current window counts). With ``availableNow``
+    ``statistics``, ``as_built`` (the window-count upsert), ``window_counts`` (a table
+    of current window counts) and ``dropped_meter`` (what those counts lack). With ``availableNow``
     the first hop runs to completion before the second starts; otherwise both
     run continuously.
 
@@ -416,13 +528,16 @@ def _start_queries(
     starters = {
         "archive": lambda: start_archive(decoded, paths.archive, paths.checkpoint("archive"), hop_trigger),
         "console": lambda: start_console(
-            window_counts(decoded), paths.checkpoint("console"), trigger, changelog=paths.changelog
+            window_counts(decoded), paths.counts_of("console"), paths.checkpoint("console"), trigger, paths.changelog
         ),
         "statistics": lambda: start_statistics_upsert(
             shift_totals(decoded, zone=zone), paths.statistics, paths.checkpoint("statistics"), trigger
         ),
         "as_built": lambda: start_as_built_upsert(
-            window_counts(decoded), paths.statistics_as_built, paths.checkpoint("as_built"), trigger
+            window_counts(decoded), paths.counts_of("as_built"), paths.statistics_as_built, paths.checkpoint("as_built"), trigger
+        ),
+        "dropped_meter": lambda: start_dropped_meter(
+            metered_counts(decoded), paths.counts_of("dropped_meter"), paths.meter, paths.checkpoint("dropped_meter"), trigger
         ),
         "window_counts": lambda: start_window_count_table(
             window_counts(decoded), paths.window_counts, paths.checkpoint("window_counts"), trigger

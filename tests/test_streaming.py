@@ -157,7 +157,7 @@ def test_console_prints_changed_window_counts(spark, scratch, capsys):
     log = os.path.join(scratch, "log")
     write_segments(spark, log, BATCHES[:2])
     decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset", "broker_ts"))
-    query = jobs.start_console(jobs.window_counts(decoded), os.path.join(scratch, "ck"), ONCE)
+    query = jobs.start_console(jobs.window_counts(decoded), f"{scratch}/counts", f"{scratch}/ck", ONCE)
     jobs.await_all(spark, [query])
     printed = capsys.readouterr().out
     assert "batch 0" in printed and "batch 1" in printed
@@ -175,7 +175,9 @@ def test_one_failing_query_stops_the_job(spark, scratch):
         raise RuntimeError("sink unavailable")
 
     failing = decoded.writeStream.option("checkpointLocation", os.path.join(scratch, "ck1")).foreachBatch(broken_sink).start()
-    healthy = jobs.start_console(jobs.window_counts(decoded), os.path.join(scratch, "ck2"), jobs.Trigger("1 second"))
+    healthy = jobs.start_console(
+        jobs.window_counts(decoded), f"{scratch}/counts", f"{scratch}/ck2", jobs.Trigger("1 second")
+    )
     with pytest.raises(Exception):
         jobs.await_all(spark, [failing, healthy])
     assert not healthy.isActive and not failing.isActive
@@ -236,3 +238,38 @@ def test_restart_on_an_idle_log_counts_what_was_committed(spark, scratch):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_console_prints_whole_counts_with_fast_clocks(spark, scratch, capsys):
+    log = os.path.join(scratch, "log")
+    write_segments(spark, log, [
+        [report(0, 1, "08:10:10", "08:03:00")],
+        [report(1, 1, "08:10:20", "08:10:21")],
+        [report(2, 1, "08:10:30", "08:10:31")],
+    ])
+    decoded = jobs.decode_messages(segment_stream(spark, log), ("msg_offset", "broker_ts"))
+    query = jobs.start_console(jobs.window_counts(decoded), f"{scratch}/counts", f"{scratch}/ck", ONCE)
+    jobs.await_all(spark, [query])
+    lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("2020-12-10 08:10:00")]
+    assert [int(line.rsplit(" | ", 1)[1]) for line in lines] == [1, 2, 3]
+
+
+def test_meter_finds_the_report_that_came_too_late(spark, scratch):
+    log, paths = os.path.join(scratch, "log"), jobs.JobPaths(f"{scratch}/job")
+
+    def run():
+        jobs.run_report_job(spark, segment_stream(spark, log), paths, ONCE, outputs=("dropped_meter",), state_partitions=2)
+
+    write_segments(spark, log, BATCHES[:2])
+    run()
+    for batch in BATCHES[2:]:
+        write_segments(spark, log, [batch])
+        run()
+    run()
+    meter = jobs.read_dropped_meter(spark, paths.meter).collect()
+    counts = jobs.read_window_counts(spark, paths.counts_of("dropped_meter"))
+    assert [(r.reports, r.counted + r.dropped) for r in meter] == [(8, 40)]
+    assert meter[0].counted == counts.agg(F.sum("cnt")).first()[0]
+    assert meter[0].dropped >= 5
+    batches = jobs.read_dropped_batches(spark, paths.meter).collect()
+    assert sum(r.dropped for r in batches) == meter[0].dropped
