@@ -119,3 +119,13 @@ TABLE_KEYS = {
     "fault_parts": ["id"],
     "shift_statistics": STATISTICS_KEY,
 }
+
+DELAY_SKETCHES = T.StructType(
+    [
+        T.StructField("machine", T.LongType()),
+        T.StructField("shift", T.LongType()),
+        T.StructField("reports", T.LongType()),
+        T.StructField("delays", T.BinaryType()),
+        T.StructField("stat_date", T.DateType()),
+    ]
+)

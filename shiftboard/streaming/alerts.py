@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,43 +19,48 @@ from shiftboard.streaming.jobs import AS_DATA_ARRIVES, Trigger
 GAP_MINUTES = 60
 #: Different event times in a series that raise its alert.
 REPEATS = 3
+#: Groups of board positions that share a state; more of them for a busier log.
+GROUPS = 256
 #: How far one part of the log may lag behind another.
 LAG = "1 hour"
 
 PLACE = ["machine", "failure", "posx", "posy"]
 ALERTS = "machine int, failure int, posx int, posy int, msg_offset long, alerted_us long, started_us long"
-SERIES = "started_us long, last_us long, event_times array<long>"
+SERIES = "open_series string"
 
 
-def repeat_defects(messages: DataFrame, gap_minutes: int = GAP_MINUTES, repeats: int = REPEATS) -> DataFrame:
+def repeat_defects(messages: DataFrame, gap_minutes: int = GAP_MINUTES, repeats: int = REPEATS, groups: int = GROUPS) -> DataFrame:
     """One row for each series of ``repeats`` reports of one failure at one board position.
 
     Reports follow one another in a series while each reaches the log at most ``gap_minutes`` after the one
     before. Those with equal event times are resends and count once, as do redelivered messages. The report that
-    completes the number raises the only alert of its series. The state holds the open series: start, last report
-    and at most ``repeats`` event times; it is dropped once no report can join the series any more.
+    completes the number raises the only alert of its series.
+
+    Positions are dealt into ``groups`` by a hash. A group's state holds its open series: start, last report and
+    at most ``repeats`` event times; a series is dropped once no report can join it any more.
     """
     gap = gap_minutes * 60_000_000
 
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        started, last, times = state.get if state.exists else (None, None, [])
-        times, alerts = list(times), []
-        reports = pd.concat(batches).sort_values(["broker_us", "msg_offset"])
-        for offset, arrived, event in zip(reports["msg_offset"], reports["broker_us"], reports["event_us"]):
-            if last is None or arrived - last > gap:
-                started, last, times = arrived, arrived, []
-            last = max(last, arrived)
-            if len(times) < repeats and event not in times:
-                times.append(event)
-                if len(times) == repeats:
-                    alerts.append((*key, offset, arrived, started))
-        ends = (last + gap) // 1000 + 1
-        if ends > state.getCurrentWatermarkMs():
-            state.update((int(started), int(last), [int(t) for t in times]))
-            state.setTimeoutTimestamp(int(ends))
+    def follow(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = json.loads(state.get[0]) if state.exists else []
+        series = {tuple(place): (started, last, times) for place, started, last, times in known}
+        alerts = []
+        if not state.hasTimedOut:
+            reports = pd.concat(batches).sort_values(["broker_us", "msg_offset"])
+            for *place, offset, arrived, event in reports[[*PLACE, "msg_offset", "broker_us", "event_us"]].values.tolist():
+                started, last, times = series.get(tuple(place), (arrived, arrived, []))
+                if arrived - last > gap:
+                    started, times = arrived, []
+                if len(times) < repeats and event not in times:
+                    times = [*times, event]
+                    if len(times) == repeats:
+                        alerts.append((*place, offset, arrived, started))
+                series[tuple(place)] = (started, max(last, arrived), times)
+        passed = state.getCurrentWatermarkMs()
+        still_open = [(place, *rest) for place, rest in series.items() if (rest[1] + gap) // 1000 >= passed]
+        if still_open:
+            state.update((json.dumps(still_open),))
+            state.setTimeoutTimestamp(min(last for _, _, last, _ in still_open) // 1000 + gap // 1000 + 1000)
         elif state.exists:
             state.remove()
         if alerts:
@@ -64,13 +70,14 @@ def repeat_defects(messages: DataFrame, gap_minutes: int = GAP_MINUTES, repeats:
     alerts = (
         reports.withWatermark("broker_ts", LAG)
         .select(
+            F.pmod(F.xxhash64(*PLACE), F.lit(groups)).alias("group"),
             *PLACE,
             "msg_offset",
             "broker_ts",
             F.unix_micros("broker_ts").alias("broker_us"),
             F.unix_micros("event_time").alias("event_us"),
         )
-        .groupBy(*PLACE)
+        .groupBy("group")
         .applyInPandasWithState(follow, ALERTS, SERIES, "append", GroupStateTimeout.EventTimeTimeout)
     )
     return alerts.select(

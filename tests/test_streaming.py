@@ -273,3 +273,17 @@ def test_meter_finds_the_report_that_came_too_late(spark, scratch):
     assert meter[0].dropped >= 5
     batches = jobs.read_dropped_batches(spark, paths.meter).collect()
     assert sum(r.dropped for r in batches) == meter[0].dropped
+
+
+def test_command_line_reads_a_topic(spark, scratch, monkeypatch):
+    import shiftboard.__main__ as cli
+    from shiftboard.streaming import sources
+
+    seen = {}
+    monkeypatch.setattr(cli, "build_session", lambda **conf: spark)
+    monkeypatch.setattr(sources, "kafka_stream", lambda *args, **options: seen.update(source=args[1:], options=options) or "topic")
+    monkeypatch.setattr(jobs, "run_report_job", lambda spark, messages, *args, **kwargs: seen.update(messages=messages))
+    topic = ["stream", "tracking-data", scratch, "--kafka", "broker:9092", "--kafka-option", "failOnDataLoss=false"]
+    assert cli.main([*topic, "--kafka-option", "kafka.security.protocol=SSL", "--starting-offsets", "latest"]) == 0
+    assert seen["source"] == ("broker:9092", "tracking-data", "latest") and seen["messages"] == "topic"
+    assert seen["options"] == {"failOnDataLoss": "false", "kafka.security.protocol": "SSL"}
