@@ -9,32 +9,27 @@ are one row per date and shift, a small input whatever the report volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HISTORY_DAYS = 14
 HORIZON_SHIFTS = 3
-# A date counts as observed when it has at least this share of the mean reports
-# per date; stray clocks decades off leave a few reports on far dates.
-ACTIVE_DATE_SHARE = 0.1
 
 
 def failure_count_forecast(
-    totals: DataFrame, history_days: int = HISTORY_DAYS, horizon: int = HORIZON_SHIFTS
+    totals: DataFrame, history_days: int = HISTORY_DAYS, horizon: int = HORIZON_SHIFTS, last: Column | None = None
 ) -> DataFrame:
-    """Forecast counts of each failure type for the ``horizon`` shift slots after the last observed one.
+    """Forecast counts of each failure type for the ``horizon`` shift slots after the ``last`` one.
 
     ``totals`` has ``stat_date, shift, failure, reports`` rows (zero rows absent).
-    The forecast starts after the last shift of the last active date.
+    ``last`` is the shift in which the log ends, a struct of ``stat_date`` and ``shift``; reports of later shifts
+    come from clocks that run ahead and are left out. By default it is the last shift of ``totals``.
     """
-    per_date = totals.groupBy("stat_date").agg(F.sum("reports").alias("day_reports"))
-    floor = per_date.select(F.avg("day_reports") * ACTIVE_DATE_SHARE).scalar()
-    active = per_date.where(F.col("day_reports") >= floor).select("stat_date")
-    last = (
-        totals.join(active, "stat_date", "left_semi")
-        .select(F.max(F.struct("stat_date", "shift")).alias("last"))
-        .scalar()
-    )
+    slot = F.struct("stat_date", "shift")
+    if last is None:
+        last = totals.select(F.max(slot)).scalar()
+    else:
+        totals = totals.where(slot <= last)
     last_date = last["stat_date"]
     last_slot = F.unix_date(last_date) * 3 + last["shift"] - 1
     series_keys = totals.select("failure", "shift").distinct()
@@ -42,7 +37,7 @@ def failure_count_forecast(
         "failure",
         "shift",
         F.explode(F.sequence(F.date_sub(last_date, history_days - 1), last_date)).alias("stat_date"),
-    )
+    ).where(slot <= last)
     observed = history.join(totals, ["stat_date", "shift", "failure"], "left").select(
         "failure",
         "shift",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftboard.functions.shifts import assign_shift, production_date
 from shiftboard.operators import forecast as forecast_ops
 from shiftboard.operators import requests as req
 from shiftboard.operators import synthetic
@@ -47,4 +48,6 @@ def failure_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast each failure type's count in the next three shifts from the past shift totals."""
     valid = tables.valid_message_reports(spark, folder)
     totals = materialize(valid.groupBy("stat_date", "shift", "failure").agg(F.count(F.lit(1)).alias("reports")))
-    return forecast_ops.failure_count_forecast(totals)
+    log_end = tables.read_table(spark, folder, "defect_messages").agg(F.max("broker_ts").alias("ts"))
+    last = log_end.select(F.struct(production_date(F.col("ts")).alias("stat_date"), assign_shift(F.col("ts")).alias("shift"))).scalar()
+    return forecast_ops.failure_count_forecast(totals, last=last)

@@ -2,6 +2,7 @@
 and brute-force checks of the window-free algorithms."""
 
 import math
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -186,3 +187,15 @@ def test_forecast_beats_predicting_zero_on_held_out_day(spark, mid):
     err = sum(abs(forecast.get(k, 0.0) - actual.get(k, 0)) for k in keys)
     baseline = sum(actual.values())
     assert err < 0.6 * baseline
+
+
+def test_forecast_starts_where_the_log_ends(spark):
+    from shiftboard.operators.forecast import failure_count_forecast
+
+    rows = [(date(2026, 3, day), shift, 1, 10) for day in range(1, 15) for shift in (1, 2, 3)]
+    rows += [(date(2026, 3, 15), 1, 1, 10), (date(2026, 3, 16), 1, 1, 500), (date(2038, 1, 19), 2, 1, 1)]
+    totals = spark.createDataFrame(rows, "stat_date date, shift int, failure int, reports long")
+    last = F.struct(F.lit(date(2026, 3, 15)).alias("stat_date"), F.lit(1).alias("shift"))
+    coming = failure_count_forecast(totals, last=last).orderBy("stat_date", "shift").collect()
+    assert [(r.stat_date.day, r.shift) for r in coming] == [(15, 2), (15, 3), (16, 1)]
+    assert all(abs(r.forecast - 10) < 1e-6 for r in coming)
