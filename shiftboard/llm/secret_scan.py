@@ -38,8 +38,8 @@ def labelled_strings(docs: DataFrame, size: int = SAMPLE_DOCUMENTS) -> DataFrame
     """Training samples: ``value`` and ``is_random``.
 
     Random strings are digests in the alphabets that keys use (hexadecimal, base 64,
-    upper case with digits). Ordinary ones are words of about ``size`` documents,
-    alone and joined to identifiers; words with digits in them are left out, because
+    upper case with digits). Ordinary ones are words of about ``size`` documents, joined
+    to identifiers: as they stand, capitalised, as names of constants in upper case, and as paths; words with digits in them are left out, because
     they may be secrets.
     """
     digest = F.unhex(F.sha2(F.col("id").cast("string"), 256))
@@ -52,10 +52,12 @@ def labelled_strings(docs: DataFrame, size: int = SAMPLE_DOCUMENTS) -> DataFrame
         F.lit(True).alias("is_random"),
     )
     words = F.filter(F.split("text", WHITE + r"+|[.,;:!?]+"), lambda w: w.rlike("^[A-Za-z]{2,}$"))
+    joined = F.array_join("words", "_")
+    identifiers = F.array(joined, F.array_join(F.transform("words", F.initcap), ""), F.upper(joined), F.array_join("words", "/"))
     ordinary = (
         bounded_sample(docs.select("doc_id", "text"), "doc_id", size)
         .select(words.alias("words"))
-        .select(F.explode(F.array(F.array_join("words", "_"), F.array_join(F.transform("words", F.initcap), ""))).alias("value"))
+        .select(F.explode(identifiers).alias("value"))
         .select("value", F.lit(False).alias("is_random"))
     )
     return random.unionAll(ordinary)

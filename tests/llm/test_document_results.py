@@ -6,9 +6,18 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 
-from shiftboard.llm import boilerplate_lines, personal_data, quality_rules, repeated_passages, secret_scan, toxicity
+from shiftboard.llm import (
+    boilerplate_lines,
+    decontamination,
+    personal_data,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    toxicity,
+)
 
 PIECES = [
     *("password", "Token", "API_KEY", "apikey", "secret", "=", ": ", '"', "'", "abc123", "x/y+z==", "AKIA", "ABCDEFGH12345678"),
@@ -129,6 +138,46 @@ def test_shared_lines_equal_exact_site_counts(spark, scratch):
         assert found[doc_id] == (len(lines), len(lines) - len(rest), "\n".join(rest))
 
 
+def edits_inside(item, text):
+    """The fewest edits that turn ``item`` into some part of ``text``."""
+    chars, at = np.frombuffer(text.encode(), np.uint8), np.arange(len(text) + 1)
+    row = np.zeros(len(text) + 1, int)
+    for char in item.encode():
+        step = row + 1
+        step[1:] = np.minimum(step[1:], row[:-1] + (chars != char))
+        row = np.minimum.accumulate(step - at) + at
+    return int(row.min())
+
+
+def test_leaks_equal_a_search_of_every_item_in_every_text(spark, scratch):
+    rng = random.Random(26)
+    vocabulary = ["".join(rng.choices("aeioulnrst", k=rng.randrange(2, 9))) for _ in range(400)]
+
+    def words(n):
+        return rng.choices(vocabulary, k=n)
+
+    items = {i: words(rng.randrange(15, 45)) for i in range(25)}
+    texts = {}
+    for i in range(120):
+        copy = list(items[i % 25])
+        for _ in range(rng.randrange(0, 2 + len(copy) // 5)):
+            place = rng.randrange(len(copy))
+            copy[place : place + rng.randrange(2)] = words(rng.randrange(1, 3)) if rng.random() < 0.7 else []
+        texts[i] = " ".join([*words(rng.randrange(40)), *copy, *words(rng.randrange(40))])
+    folder = stored(
+        spark, scratch,
+        documents=([*texts.items(), (500, None), (501, "")], "doc_id long, text string"),
+        benchmark=([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string"),
+    )
+    found = {(r.doc_id, r.item_id): r.edits for r in decontamination.document_leaks(spark, folder).collect()}
+    plain = {i: " ".join(item) for i, item in items.items()}
+    fewest = {(i, j): edits_inside(item, text) for i, text in texts.items() for j, item in plain.items()}
+    leaked = {pair for pair, edits in fewest.items() if edits <= decontamination.MAX_EDITS * len(plain[pair[1]])}
+    assert set(found) <= leaked and all(found[pair] >= fewest[pair] for pair in found)
+    assert 60 < len(leaked) < 120 and len(found) >= 0.9 * len(leaked)
+    assert {pair for pair in leaked if fewest[pair] == 0} <= set(found)
+
+
 def test_toxicity_never_reads_held_out_labels(spark, scratch):
     rng = random.Random(24)
     words = ["river", "table", "green", "walks", "seven", "paper", "house", "quiet"]
