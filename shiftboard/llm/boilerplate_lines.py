@@ -9,7 +9,7 @@ sites are no boilerplate: such a copy stays as it is for document deduplication.
 from a short page with a long footer by its set of shared lines, which makes up most of the
 text on many sites, and on most pages that have it. Null and empty texts have no lines and stay as they are; a null
 source is a site of its own. Rows with one doc_id share the lines to remove, so repeated
-rows are cleaned alike. Lines are compared without white space at their ends.
+rows are cleaned alike; rows without a doc_id share them only with copies of their text. Lines are compared without white space at their ends.
 """
 
 from __future__ import annotations
@@ -35,6 +35,11 @@ def line_hashes(text: Column) -> Column:
     return F.array_compact(F.transform(F.split(text, "\n", -1), line_hash))
 
 
+def text_of_unnamed(doc_id: Column, text: Column) -> Column:
+    """Tells rows without a ``doc_id`` from each other by a hash of their text; null for all other rows."""
+    return F.when(doc_id.isNull(), F.xxhash64(text))
+
+
 def boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes (``line``) of the lines on at least ``min_sites`` distinct sources."""
     lines = docs.select(
@@ -73,10 +78,16 @@ def cleaned(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     common = saved(boilerplate(docs, min_sites), "boilerplate")
     sized = F.transform(F.split("text", "\n", -1), lambda line: F.struct(line_hash(line).alias("line"), F.length(line).alias("size")))
     hits = saved(
-        docs.select("doc_id", "source", F.length("text").alias("length"), F.explode(F.array_distinct(sized)).alias("part"))
-        .select("doc_id", "source", "length", "part.*")
+        docs.select(
+            "doc_id",
+            text_of_unnamed(F.col("doc_id"), F.col("text")).alias("hit_text"),
+            "source",
+            F.length("text").alias("length"),
+            F.explode(F.array_distinct(sized)).alias("part"),
+        )
+        .select("doc_id", "hit_text", "source", "length", "part.*")
         .join(small_enough(common), "line", "left_semi")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "hit_text")
         .agg(
             F.collect_set(F.struct("line", "size")).alias("parts"),
             F.max("length").alias("length"),
@@ -84,6 +95,7 @@ def cleaned(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
         )
         .select(
             F.col("doc_id").alias("hit_id"),
+            "hit_text",
             F.array_sort(F.array_distinct("parts.line")).alias("common"),
             "site",
             (2 * F.aggregate("parts.size", F.lit(0), lambda total, size: total + size) > F.col("length")).alias("mostly"),
@@ -92,8 +104,10 @@ def cleaned(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
         "documents-with-boilerplate",
     )
     pages = saved(copied_pages(hits, min_sites), "copied-pages")
-    hits = hits.join(small_enough(pages).withColumn("copied", F.lit(True)), "page", "left").select("hit_id", "common", "copied")
-    rows = docs.select(F.struct("*").alias("doc")).join(hits, F.col("doc.doc_id").eqNullSafe(F.col("hit_id")), "left")
+    hits = hits.join(small_enough(pages).withColumn("copied", F.lit(True)), "page", "left").select("hit_id", "hit_text", "common", "copied")
+    text_key = text_of_unnamed(F.col("doc.doc_id"), F.col("doc.text"))
+    same_row = F.col("doc.doc_id").eqNullSafe(F.col("hit_id")) & text_key.eqNullSafe(F.col("hit_text"))
+    rows = docs.select(F.struct("*").alias("doc")).join(hits, same_row, "left")
     lines = F.split("doc.text", "\n", -1)
     rest = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("common", line_hash(line)), F.lit(False)))
     rows = rows.select("doc", "copied", lines.alias("lines"), F.when(F.col("common").isNotNull(), rest).alias("rest"))
