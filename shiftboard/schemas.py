@@ -46,6 +46,9 @@ ARCHIVE_ROW = T.StructType(
     ]
 )
 
+# A log record with its report decoded.
+DECODED_MESSAGE = T.StructType([*MESSAGE.fields, *ARCHIVE_ROW.fields])
+
 MACHINES = T.StructType(
     [
         T.StructField("machine_id", T.LongType(), False),

@@ -20,13 +20,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all task slots when its files give fewer splits than there are slots.
 
-    A large table normally arrives as many files and row groups, one task each,
-    and is left alone. A table stored as one large row group is read by a single
-    task; parsing its payloads then runs on one core unless the rows are dealt
-    out round-robin first.
+    Spark cuts files into about as many splits as there are slots, unless a slot would get
+    less than 4 MB (``spark.sql.files.openCostInBytes``). With under half as many, the table
+    holds only a few MB for each slot, often in one row group that a single task reads; its rows
+    are dealt out round-robin. Larger tables are never shuffled here.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    if 2 * df.rdd.getNumPartitions() > slots:
         return df
     return df.repartition(slots)
 

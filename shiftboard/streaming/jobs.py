@@ -4,8 +4,8 @@ The job runs in two hops, each query with its own checkpoint:
 
 1. Redelivered copies of a log record (same partition and offset) are removed, with
    state kept for a day of broker time, so that a lagging partition loses nothing,
-   and each record is written once to a Parquet table of distinct messages.
-2. That table is read as a stream and decoded; it feeds independent queries:
+   and each record is decoded and written once to a Parquet table of distinct messages.
+2. That table is read as a stream; it feeds independent queries, which read its typed columns only:
    - the raw archive: every decoded message, malformed and late ones included,
      appended as headerless CSV;
    - the console changelog of sliding 5-minute window counts, once a minute;
@@ -34,7 +34,7 @@ from shiftboard.operators.archive import ARCHIVE_COLUMNS, parse_archive_lines
 from shiftboard.operators.decode import decode_messages
 from shiftboard.operators.reports import valid_reports
 from shiftboard.operators.windows import SLIDE_DURATION, WINDOW_DURATION
-from shiftboard.schemas import MESSAGE, WINDOW_COUNTS
+from shiftboard.schemas import DECODED_MESSAGE, WINDOW_COUNTS
 from shiftboard.sinks import store
 from shiftboard.streaming.sources import segment_stream
 
@@ -199,8 +199,10 @@ def print_rows(batch: DataFrame, batch_id: int) -> None:
     """Print every row, one partition at a time, so that the driver never holds them all."""
     print(f"-------- batch {batch_id} --------")
     print(" | ".join(batch.columns))
-    for row in batch.orderBy("window_start", "report_date", "shift", "failure").toLocalIterator():
-        print(" | ".join(map(str, row)))
+    line = F.concat_ws(" | ", *[F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in batch.columns])
+    rows = batch.orderBy("window_start", "report_date", "shift", "failure").select(line)
+    for (text,) in rows.toLocalIterator(prefetchPartitions=True):
+        print(text)
 
 
 def keep_counts(batch: DataFrame, table: str) -> None:
@@ -235,22 +237,23 @@ def start_console(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = changed_windows(batch, table)
-        if not changelog:
-            print_rows(batch, batch_id)
-            return
+        # Each read of an unsaved batch would count its messages again.
         batch.persist()
+        changed = changed_windows(batch, table).persist()
         try:
-            print_rows(batch, batch_id)
+            print_rows(changed, batch_id)
+            if not changelog:
+                return
             # One partition per batch, overwritten if a batch is replayed after a restart.
             (
-                batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
+                changed.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id")
                 .parquet(changelog)
             )
         finally:
+            changed.unpersist()
             batch.unpersist()
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
@@ -292,7 +295,11 @@ def start_as_built_upsert(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_statistics(batch.sparkSession, latest_changed_windows(changed_windows(batch, table)), store_path)
+        batch.persist()
+        try:
+            store.upsert_statistics(batch.sparkSession, latest_changed_windows(changed_windows(batch, table)), store_path)
+        finally:
+            batch.unpersist()
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _start(writer, trigger, "statistics_upsert_as_built")
@@ -362,10 +369,10 @@ def read_dropped_meter(spark: SparkSession, meter: str) -> DataFrame:
 
 
 def start_distinct_messages(messages: DataFrame, path: str, checkpoint: str, trigger: Trigger = AS_DATA_ARRIVES) -> StreamingQuery:
-    """Append each log offset once to a Parquet table of messages, exactly once per checkpoint."""
+    """Append each log offset once, raw and decoded, to a Parquet table of messages, exactly once per checkpoint."""
     writer = (
-        distinct_offsets(messages)
-        .select("msg_offset", "msg_partition", "broker_ts", "value")
+        decode_messages(distinct_offsets(messages), ("msg_offset", "msg_partition", "broker_ts", "value"))
+        .select(*DECODED_MESSAGE.fieldNames())
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", path)
@@ -448,7 +455,7 @@ def start_distinct_hop(
 
     After a restart the table is there, and nothing waits for new messages.
     """
-    resumed = store.table_exists(spark, paths.messages, MESSAGE)
+    resumed = store.table_exists(spark, paths.messages, DECODED_MESSAGE)
     query = start_distinct_messages(messages, paths.messages, paths.checkpoint("distinct_messages"), trigger)
     if trigger.available_now:
         await_all(spark, [query])
@@ -480,7 +487,7 @@ def distinct_message_stream(spark: SparkSession, paths: JobPaths, files_per_trig
     per shuffle partition), so second-hop batches follow the log's batches.
     """
     files = files_per_trigger or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return segment_stream(spark, paths.messages, files)
+    return segment_stream(spark, paths.messages, files, DECODED_MESSAGE)
 
 
 REPORT_JOB_OUTPUTS = ("archive", "console", "statistics")
@@ -524,7 +531,7 @@ def _start_queries(
     hop_trigger = Trigger(interval=None, available_now=trigger.available_now)
     first = start_distinct_hop(spark, messages, paths, hop_trigger)
     queries = [] if trigger.available_now else [first]
-    decoded = decode_messages(distinct_message_stream(spark, paths), ("msg_offset", "broker_ts"))
+    decoded = distinct_message_stream(spark, paths)
     starters = {
         "archive": lambda: start_archive(decoded, paths.archive, paths.checkpoint("archive"), hop_trigger),
         "console": lambda: start_console(

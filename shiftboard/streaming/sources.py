@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiftboard.schemas import MESSAGE
 
 
-def segment_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def segment_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1, schema: T.StructType = MESSAGE
+) -> DataFrame:
     """Messages from a folder of Parquet log segments, oldest file first."""
-    reader = spark.readStream.schema(MESSAGE)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
