@@ -206,3 +206,11 @@ def test_phrases_shared_by_most_rows_are_split_among_tasks(spark):
     assert Counter(map(tuple, found)) == expected
     assert repeated_passages.shared_phrases(windows.where("key = 7")).count() == sum(n for row, n in expected.items() if row[1] == 7)
     assert repeated_passages.shared_phrases(windows.where("key < 0")).count() == 0
+
+
+def test_shared_phrases_are_read_once_besides_the_split_ones(spark, capsys):
+    windows = spark.createDataFrame([(i, i % 3, 0) for i in range(30)], repeated_passages.WINDOWS)
+    found = repeated_passages.shared_phrases(windows)
+    found.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 2
+    assert found.count() == 27
